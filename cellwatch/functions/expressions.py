@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 # (``Z``, ``+HH:MM`` or ``-HH:MM``) that is dropped without conversion.
 WALLCLOCK_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch() -> Column:
+    """1970-01-01 00:00 as a zoneless timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -52,11 +54,11 @@ def null_if_nan(c: str | Column) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zoneless timestamp."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, col_of(ts))
+    return F.timestamp_diff("MICROSECOND", epoch(), col_of(ts))
 
 
 def from_epoch_micros(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, EPOCH)
+    return F.timestamp_add("MICROSECOND", micros, epoch())
 
 
 def floor_minutes(ts: str | Column, minutes: int) -> Column:
