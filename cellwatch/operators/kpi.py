@@ -222,30 +222,34 @@ def rolling_stats(df: DataFrame, metrics=METRICS, settings: Settings = DEFAULT_S
     """Trailing mean and sample standard deviation over the last n grid rows, rounded to 4.
 
     Each window statistic is a difference of running sums (count, sum and sum of
-    squares), so every row costs the same whatever the window length. Values are
-    centred on the site's first value before summing, which keeps the sums small
-    and the variance free of cancellation.
+    squares), so every row costs the same whatever the window length. The sums
+    are exact decimals of the values centred on the site's first value, so a
+    mean that falls on a rounding tie rounds the same way on every run and a
+    constant window has a standard deviation of exactly zero. Values are
+    expected within 1e8 of the site's first value (KPI values are far inside).
     """
     metrics = present_metrics(df, metrics)
     w = _site_window()
     run, whole = _running(w), _whole(w)
-    centre = {f"_c_{m}": F.first(m, ignorenulls=True).over(whole) for m in metrics}
+    dec = "decimal(18,9)"
+    centre = {f"_c_{m}": F.first(F.col(m).cast(dec), ignorenulls=True).over(whole) for m in metrics}
     out = df.withColumns(centre)
     sums = {}
     for m in metrics:
-        y = F.col(m) - F.col(f"_c_{m}")
-        sums[f"_s1_{m}"] = F.coalesce(F.sum(y).over(run), F.lit(0.0))
-        sums[f"_s2_{m}"] = F.coalesce(F.sum(y * y).over(run), F.lit(0.0))
+        y = (F.col(m).cast(dec) - F.col(f"_c_{m}")).cast(dec)
+        sums[f"_s1_{m}"] = F.coalesce(F.sum(y).over(run), F.lit(0).cast("decimal(38,9)"))
+        sums[f"_s2_{m}"] = F.coalesce(F.sum(y * y).over(run), F.lit(0).cast("decimal(38,18)"))
         sums[f"_n_{m}"] = F.count(m).over(run)
     out = out.withColumns(sums)
     stats = {}
     for m in metrics:
         for label, n in settings.rolling_windows:
-            s1 = F.col(f"_s1_{m}") - F.lag(f"_s1_{m}", n, 0.0).over(w)
-            s2 = F.col(f"_s2_{m}") - F.lag(f"_s2_{m}", n, 0.0).over(w)
-            k = (F.col(f"_n_{m}") - F.lag(f"_n_{m}", n, 0).over(w)).cast("double")
-            mean = F.when(k > 0, F.col(f"_c_{m}") + s1 / k)
-            var = F.when(k > 1, (s2 - s1 * s1 / k) / (k - 1))
+            s1 = (F.col(f"_s1_{m}") - F.lag(f"_s1_{m}", n, 0).over(w)).cast("decimal(20,9)")
+            s2 = F.col(f"_s2_{m}") - F.lag(f"_s2_{m}", n, 0).over(w)
+            k = F.col(f"_n_{m}") - F.lag(f"_n_{m}", n, 0).over(w)
+            mean = F.when(k > 0, (F.col(f"_c_{m}") + s1 / k).cast("double"))
+            m2 = s2 - s1 * s1 / k
+            var = F.when(k > 1, (m2 / (k - 1)).cast("double"))
             stats[f"{m}_roll_{label}_mean"] = round_half_even(mean, 4)
             stats[f"{m}_roll_{label}_std"] = round_half_even(F.sqrt(F.greatest(var, F.lit(0.0))), 4)
     out = out.withColumns(stats)
@@ -310,3 +314,133 @@ def preprocess_kpi(raw: DataFrame, rules: Rules, settings: Settings = DEFAULT_SE
 
 
 PROCESSED_KPI_BASE = KPI_COLUMNS
+
+
+# Reference statements (DuckDB) of the KPI cleaning chain, used to test the jobs.
+# ``kpi_chain_sql()`` defines common table expressions: kpi_clean, kpi_grid,
+# kpi_filled (forward fill), cat (one row of catalogue values per metric) and
+# kpi_flags (filled rows with breach flags, calendar columns and health score).
+def kpi_chain_sql(metrics=METRICS) -> str:
+    from cellwatch.operators.alarms import WALLCLOCK_SQL
+
+    ms = list(metrics)
+    parse = WALLCLOCK_SQL.format(c='"timestamp"')
+    clean_cols = ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in ms)
+    order = ", ".join(["technology NULLS LAST", "region NULLS LAST"] + [f"{m} NULLS LAST" for m in ms])
+    grid_cols = ", ".join(f"p.{m}" for m in ms)
+    ffill = ", ".join(f"coalesce({m}, last_value({m} IGNORE NULLS) OVER w, first_value({m} IGNORE NULLS) OVER w_all) AS {m}" for m in ms)
+    cat_cols = []
+    for m in ms:
+        for c in ("threshold", "threshold_4g", "threshold_5g", "health_weight", "breach_direction", "higher_is_better"):
+            cat_cols.append(f"max({c}) FILTER (WHERE metric = '{m}') AS {m}__{c}")
+    cmp = "(CASE WHEN cat.{m}__breach_direction = 'below' THEN {v} < {t} ELSE {v} > {t} END)"
+    flags = []
+    for m in ms:
+        generic = cmp.format(m=m, v=f"f.{m}", t=f"cat.{m}__threshold")
+        t4 = cmp.format(m=m, v=f"f.{m}", t=f"cat.{m}__threshold_4g")
+        t5 = cmp.format(m=m, v=f"f.{m}", t=f"cat.{m}__threshold_5g")
+        flags.append(
+            f"coalesce(CASE WHEN cat.{m}__threshold_4g IS NOT NULL OR cat.{m}__threshold_5g IS NOT NULL THEN "
+            f"(CASE f.technology WHEN '4G' THEN {t4} WHEN '5G' THEN {t5} ELSE false END) ELSE {generic} END, false) AS {m}_breach"
+        )
+    bounds = ", ".join(f"min({m}) AS {m}__lo, max({m}) AS {m}__hi" for m in ms)
+    terms = []
+    for m in ms:
+        scaled = f"(CASE WHEN b.{m}__hi = b.{m}__lo THEN 1.0 ELSE (x.{m} - b.{m}__lo) / (b.{m}__hi - b.{m}__lo) END)"
+        scaled = f"(CASE WHEN cat.{m}__higher_is_better THEN {scaled} ELSE 1.0 - {scaled} END)"
+        terms.append(f"{scaled} * cat.{m}__health_weight")
+    weight = " + ".join(f"cat.{m}__health_weight" for m in ms)
+    any_b = " OR ".join(f"{m}_breach" for m in ms)
+    count_b = " + ".join(f"CAST({m}_breach AS INTEGER)" for m in ms)
+    return f"""
+kpi_clean AS (
+  SELECT * FROM (SELECT {parse} AS ts, network_element_id, technology, region, {clean_cols} FROM kpi_samples) WHERE ts IS NOT NULL),
+kpi_sited AS (SELECT * FROM kpi_clean WHERE network_element_id IS NOT NULL),
+kpi_bounds AS (SELECT network_element_id, min(ts) AS first_ts, max(ts) AS last_ts FROM kpi_sited GROUP BY 1),
+kpi_slots AS (
+  SELECT network_element_id, unnest(generate_series(first_ts, last_ts, INTERVAL 15 MINUTE)) AS ts FROM kpi_bounds),
+kpi_picked AS (
+  SELECT * FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY s.network_element_id, s.ts ORDER BY {order}) AS rn
+    FROM kpi_sited s JOIN kpi_bounds b ON b.network_element_id = s.network_element_id
+    WHERE date_diff('microsecond', b.first_ts, s.ts) % 900000000 = 0) WHERE rn = 1),
+kpi_grid AS (
+  SELECT g.ts, g.network_element_id,
+    last_value(p.technology IGNORE NULLS) OVER (PARTITION BY g.network_element_id ORDER BY g.ts ROWS UNBOUNDED PRECEDING) AS technology,
+    last_value(p.region IGNORE NULLS) OVER (PARTITION BY g.network_element_id ORDER BY g.ts ROWS UNBOUNDED PRECEDING) AS region,
+    {grid_cols}
+  FROM kpi_slots g LEFT JOIN kpi_picked p ON p.network_element_id = g.network_element_id AND p.ts = g.ts),
+kpi_filled AS (
+  SELECT ts, network_element_id, technology, region, {ffill}
+  FROM kpi_grid
+  WINDOW w AS (PARTITION BY network_element_id ORDER BY ts ROWS UNBOUNDED PRECEDING),
+         w_all AS (PARTITION BY network_element_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+cat AS (SELECT {", ".join(cat_cols)} FROM kpi_catalog),
+kpi_bounds_all AS (SELECT {bounds} FROM kpi_filled),
+kpi_scored AS (
+  SELECT x.*, round_even(({" + ".join(terms)}) / ({weight}) * 100.0 * 100.0, 0) / 100.0 AS kpi_health_score
+  FROM kpi_filled x CROSS JOIN kpi_bounds_all b CROSS JOIN cat),
+kpi_flagged AS (
+  SELECT f.*, {", ".join(flags)}
+  FROM kpi_scored f CROSS JOIN cat),
+kpi_flags AS (
+  SELECT *, ({any_b}) AS any_breach, ({count_b}) AS critical_kpi_count,
+    CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS dayofweek
+  FROM kpi_flagged)
+"""
+
+
+def _reference_sql() -> dict[str, str]:
+    ms = list(METRICS)
+    base = "ts AS \"timestamp\", network_element_id, technology, region, " + ", ".join(ms)
+    chain = kpi_chain_sql()
+    return {
+        "kpi_clean_timestamps": "WITH " + chain + f"SELECT {base} FROM kpi_clean",
+        "kpi_regular_grid": "WITH " + chain + f"SELECT {base} FROM kpi_grid",
+        "impute_ffill": "WITH " + chain + f"SELECT {base} FROM kpi_filled",
+        "kpi_flag_missing": "WITH "
+        + chain
+        + f"SELECT {base}, "
+        + ", ".join(f"{m} IS NULL AS {m}_missing" for m in ms)
+        + " FROM kpi_grid",
+        "kpi_breach_flags": "WITH "
+        + chain
+        + 'SELECT network_element_id, ts AS "timestamp", '
+        + ", ".join(f"{m}_breach" for m in ms)
+        + ", any_breach, critical_kpi_count FROM kpi_flags",
+        "kpi_health_score": "WITH " + chain + 'SELECT network_element_id, ts AS "timestamp", kpi_health_score FROM kpi_flags',
+        "kpi_time_features": "WITH "
+        + chain
+        + """SELECT network_element_id, ts AS "timestamp", CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS dayofweek,
+       isodow(ts) - 1 >= 5 AS is_weekend, hour(ts) >= 8 AND hour(ts) < 22 AS is_peak_hour,
+       CASE WHEN hour(ts) >= 8 AND hour(ts) < 22 THEN 'peak' ELSE 'off_peak' END AS time_slot FROM kpi_grid""",
+        "kpi_rate_of_change": "WITH "
+        + chain
+        + 'SELECT network_element_id, ts AS "timestamp", '
+        + ", ".join(
+            f"round_even(({m} - lag({m}) OVER w) * 10000.0, 0) / 10000.0 AS {m}_delta" for m in ms
+        )
+        + ", "
+        + ", ".join(
+            f"round_even(((CASE WHEN lag({m}) OVER w <> 0 THEN {m} / lag({m}) OVER w END) - 1.0) * 100.0 * 100.0, 0) / 100.0 AS {m}_pct_chg"
+            for m in ms
+        )
+        + " FROM kpi_filled WINDOW w AS (PARTITION BY network_element_id ORDER BY ts)",
+        "kpi_rolling_stats": "WITH "
+        + chain
+        + 'SELECT network_element_id, ts AS "timestamp", '
+        + ", ".join(
+            f"round_even(CAST(sum(CAST({m} AS DECIMAL(18,9))) OVER w{n} / count({m}) OVER w{n} AS DOUBLE) * 10000.0, 0) / 10000.0 AS {m}_roll_{label}_mean, "
+            f"round_even(stddev_samp({m}) OVER w{n} * 10000.0, 0) / 10000.0 AS {m}_roll_{label}_std"
+            for m in ms
+            for label, n in DEFAULT_SETTINGS.rolling_windows
+        )
+        + " FROM kpi_filled WINDOW "
+        + ", ".join(
+            f"w{n} AS (PARTITION BY network_element_id ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+            for _, n in DEFAULT_SETTINGS.rolling_windows
+        ),
+    }
+
+
+REFERENCE_SQL = _reference_sql()
