@@ -247,11 +247,14 @@ def rolling_stats(df: DataFrame, metrics=METRICS, settings: Settings = DEFAULT_S
             s1 = (F.col(f"_s1_{m}") - F.lag(f"_s1_{m}", n, 0).over(w)).cast("decimal(20,9)")
             s2 = F.col(f"_s2_{m}") - F.lag(f"_s2_{m}", n, 0).over(w)
             k = F.col(f"_n_{m}") - F.lag(f"_n_{m}", n, 0).over(w)
-            mean = F.when(k > 0, (F.col(f"_c_{m}") + s1 / k).cast("double"))
+            # The mean stays an exact decimal until bround settles a tie half to even.
+            mean = F.when(k > 0, F.bround(F.col(f"_c_{m}") + s1 / k, 4).cast("double"))
             m2 = s2 - s1 * s1 / k
             var = F.when(k > 1, (m2 / (k - 1)).cast("double"))
-            stats[f"{m}_roll_{label}_mean"] = round_half_even(mean, 4)
-            stats[f"{m}_roll_{label}_std"] = round_half_even(F.sqrt(F.greatest(var, F.lit(0.0))), 4)
+            stats[f"{m}_roll_{label}_mean"] = mean
+            # greatest() skips nulls, so the k > 1 guard is applied again outside it.
+            std = F.when(k > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
+            stats[f"{m}_roll_{label}_std"] = round_half_even(std, 4)
     out = out.withColumns(stats)
     return out.select(*df.columns, *stats.keys())
 
@@ -390,6 +393,20 @@ kpi_flags AS (
 """
 
 
+def _exact_mean_r4_sql(m: str, w: str) -> str:
+    """Window mean of ``m`` rounded half to even at 4 decimals, decided in integers.
+
+    Values are taken at 9 decimals as integers, so a mean that falls exactly on a
+    rounding tie is recognised as one instead of being decided by float noise.
+    """
+    s = f"sum(CAST(round({m} * 1e9) AS HUGEINT)) OVER {w}"
+    d = f"(count({m}) OVER {w} * 100000)"
+    q = f"({s} // {d} - CASE WHEN {s} % {d} < 0 THEN 1 ELSE 0 END)"
+    r = f"({s} - {q} * {d})"
+    step = f"CASE WHEN 2 * {r} > {d} THEN 1 WHEN 2 * {r} = {d} THEN abs({q} % 2) ELSE 0 END"
+    return f"CASE WHEN count({m}) OVER {w} > 0 THEN CAST({q} + {step} AS DOUBLE) / 10000.0 END"
+
+
 def _reference_sql() -> dict[str, str]:
     ms = list(METRICS)
     base = "ts AS \"timestamp\", network_element_id, technology, region, " + ", ".join(ms)
@@ -430,7 +447,7 @@ def _reference_sql() -> dict[str, str]:
         + chain
         + 'SELECT network_element_id, ts AS "timestamp", '
         + ", ".join(
-            f"round_even(CAST(sum(CAST({m} AS DECIMAL(18,9))) OVER w{n} / count({m}) OVER w{n} AS DOUBLE) * 10000.0, 0) / 10000.0 AS {m}_roll_{label}_mean, "
+            f"{_exact_mean_r4_sql(m, f'w{n}')} AS {m}_roll_{label}_mean, "
             f"round_even(stddev_samp({m}) OVER w{n} * 10000.0, 0) / 10000.0 AS {m}_roll_{label}_std"
             for m in ms
             for label, n in DEFAULT_SETTINGS.rolling_windows
