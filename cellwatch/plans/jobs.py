@@ -518,3 +518,42 @@ def health_report(spark, folder):
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession", "Settings")]
+
+
+# Streaming
+
+
+def _stream_folders(spark, name: str) -> tuple[str, str]:
+    base = run_folder(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def alarm_stream_dedupe(spark, folder):
+    """Flap removal run continuously over the alarm log; the kept rows once the log is drained."""
+    from cellwatch.sources.tables import table_path
+    from cellwatch.streaming import alarms as stream_alarms
+
+    store, checkpoint = _stream_folders(spark, "alarm_stream_dedupe")
+    stream_alarms.start_flap_removal(spark, table_path(folder, "alarm_log"), store, checkpoint)
+    return stream_alarms.read_deduped(spark, store)
+
+
+def kpi_breach_stream(spark, folder):
+    """Breach counts per site and day kept current as KPI samples stream in."""
+    from cellwatch.sources.tables import table_path
+    from cellwatch.streaming import kpi as stream_kpi
+
+    rules = _data(spark, folder).rules
+    store, checkpoint = _stream_folders(spark, "kpi_breach_stream")
+    stream_kpi.start_breach_counts(spark, table_path(folder, "kpi_samples"), store, checkpoint, rules)
+    return stream_kpi.read_breach_counts(spark, store, rules)
+
+
+def open_alarms_stream(spark, folder):
+    """The set of open alarms kept current as alarm records stream in."""
+    from cellwatch.sources.tables import table_path
+    from cellwatch.streaming import alarms as stream_alarms
+
+    output, checkpoint = _stream_folders(spark, "open_alarms_stream")
+    stream_alarms.start_open_alarms(spark, table_path(folder, "alarm_log"), output, checkpoint)
+    return stream_alarms.read_open_alarms(spark, output)
