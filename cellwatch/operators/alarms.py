@@ -67,15 +67,17 @@ def close_active_alarms(df: DataFrame, end_time=None) -> DataFrame:
     """
     is_active = F.coalesce(F.col("status") == F.lit("Active"), F.lit(False))
     facts = df.select(F.struct(F.max("timestamp").alias("end"), F.bool_or(is_active).alias("any")).alias("f")).scalar()
-    end = F.lit(end_time).cast("timestamp_ntz") if end_time is not None else facts["end"]
-    any_active = facts["any"]
+    # Bound once to a column so the subquery runs once, not once per field read.
+    df = df.withColumn("_facts", facts)
+    end = F.lit(end_time).cast("timestamp_ntz") if end_time is not None else F.col("_facts")["end"]
+    any_active = F.col("_facts")["any"]
     cleared = F.when(is_active, end).otherwise(F.col("cleared_timestamp"))
     out = df.withColumn("is_active", is_active).withColumn("cleared_timestamp", cleared)
     duration = F.when(
         F.coalesce(any_active, F.lit(False)),
         round_half_even(minutes_between("timestamp", "cleared_timestamp"), 1),
     ).otherwise(F.col("duration_minutes"))
-    return out.withColumn("duration_minutes", duration)
+    return out.withColumn("duration_minutes", duration).drop("_facts")
 
 
 def flag_flaps(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -287,9 +287,12 @@ def health_score(df: DataFrame, rules: Rules) -> DataFrame:
     bounds = df.select(
         F.struct(*[F.min(r.metric).alias(f"{r.metric}_lo") for r in present], *[F.max(r.metric).alias(f"{r.metric}_hi") for r in present])
     ).scalar()
+    # Bound once to a column: each field read of the subquery itself would be a
+    # separate subquery that recomputes the whole input.
+    with_bounds = df.withColumn("_bounds", bounds)
     total: Column | None = None
     for r in present:
-        lo, hi = bounds[f"{r.metric}_lo"], bounds[f"{r.metric}_hi"]
+        lo, hi = F.col("_bounds")[f"{r.metric}_lo"], F.col("_bounds")[f"{r.metric}_hi"]
         scaled = F.when(hi == lo, F.lit(1.0)).otherwise((F.col(r.metric) - lo) / (hi - lo))
         if not r.higher_is_better:
             scaled = F.lit(1.0) - scaled
@@ -297,7 +300,7 @@ def health_score(df: DataFrame, rules: Rules) -> DataFrame:
         total = term if total is None else total + term
     weight = rules.total_weight
     score = total / F.lit(weight) * F.lit(100.0) if weight > 0 else total
-    return df.withColumn("kpi_health_score", round_half_even(score, 2))
+    return with_bounds.withColumn("kpi_health_score", round_half_even(score, 2)).drop("_bounds")
 
 
 def derive_kpi_features(filled: DataFrame, rules: Rules, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
