@@ -33,3 +33,25 @@ def test_conform_turns_timestamps_into_wallclock_text(spark):
     assert out.schema == SCHEMAS["kpi_samples"]
     row = out.collect()[0]
     assert row.timestamp == "2025-01-01 08:15:00" and row.latency_ms == 1.5 and row.region is None
+
+
+def test_load_source_renames_and_windows_a_csv(spark, tmp_path):
+    from cellwatch.sources.loader import load_source
+
+    path = tmp_path / "kpi.csv"
+    # Made-up samples for the test, with source column names that need mapping.
+    path.write_text(
+        "time,site,latency_ms\n"
+        "2025-01-01 23:45:00,ENB-1,12.5\n"
+        "2025-01-02 00:00:00+05:30,ENB-1,13.0\n"
+        "2025-01-03 00:00:00,ENB-1,14.0\n"
+    )
+    df = load_source(
+        spark, "kpi_samples", "csv", str(path), start="2025-01-02", end="2025-01-02",
+        column_map={"timestamp": "time", "network_element_id": "site"},
+    )
+    rows = df.collect()
+    assert df.schema == SCHEMAS["kpi_samples"]
+    assert [(r.timestamp, r.network_element_id, r.latency_ms) for r in rows] == [
+        ("2025-01-02 00:00:00+05:30", "ENB-1", 13.0)
+    ]
