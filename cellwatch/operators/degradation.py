@@ -177,33 +177,37 @@ def daily_health_trend(kpi: DataFrame, good: float = 80.0, warning: float = 60.0
 
 # Reference statement (DuckDB) of the episodes, used to test the job: gaps and
 # islands per site and metric over the ``kpi_flags`` expression of the KPI chain.
-def _reference_sql() -> dict[str, str]:
+def episodes_cte(min_consecutive: int = DEFAULT_SETTINGS.min_consecutive) -> str:
+    """Common table expressions ending in ``episodes``, to follow the KPI chain's."""
     from cellwatch.config import METRICS
-    from cellwatch.operators.kpi import kpi_chain_sql
 
     longer = " UNION ALL ".join(
         f"SELECT network_element_id, ts, '{m}' AS metric, {m} AS value, {m}_breach AS breach FROM kpi_flags"
         for m in METRICS
     )
     mean = "CAST(sum(CAST(round(value * 1e9) AS HUGEINT)) AS DOUBLE) / (count(value) * 1e9)"
-    return {
-        "degradation_episodes": "WITH "
-        + kpi_chain_sql()
-        + f""", long AS ({longer}),
+    return f""", long AS ({longer}),
 runs AS (
   SELECT *, sum(CASE WHEN breach THEN 0 ELSE 1 END)
     OVER (PARTITION BY network_element_id, metric ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM long),
 eps AS (
   SELECT network_element_id, metric, min(ts) AS start, max(ts) AS "end", count(*) AS duration_periods,
     min(value) AS lo, max(value) AS hi, {mean} AS mean_value
-  FROM runs WHERE breach GROUP BY network_element_id, metric, run HAVING count(*) >= 4)
-SELECT e.network_element_id, e.metric, e.start, e."end", e.duration_periods,
-  round_even(e.duration_periods * (15 / 60.0) * 100.0, 0) / 100.0 AS duration_hours,
-  round_even((CASE WHEN c.breach_direction = 'below' THEN e.lo ELSE e.hi END) * 10000.0, 0) / 10000.0 AS worst_value,
-  round_even(e.mean_value * 10000.0, 0) / 10000.0 AS mean_value,
-  c.threshold, c.breach_direction
-FROM eps e JOIN kpi_catalog c ON c.metric = e.metric""",
-    }
+  FROM runs WHERE breach GROUP BY network_element_id, metric, run HAVING count(*) >= {int(min_consecutive)}),
+episodes AS (
+  SELECT e.network_element_id, e.metric, e.start, e."end", e.duration_periods,
+    round_even(e.duration_periods * (15 / 60.0) * 100.0, 0) / 100.0 AS duration_hours,
+    round_even((CASE WHEN c.breach_direction = 'below' THEN e.lo ELSE e.hi END) * 10000.0, 0) / 10000.0 AS worst_value,
+    round_even(e.mean_value * 10000.0, 0) / 10000.0 AS mean_value,
+    c.threshold, c.breach_direction
+  FROM eps e JOIN kpi_catalog c ON c.metric = e.metric)
+"""
+
+
+def _reference_sql() -> dict[str, str]:
+    from cellwatch.operators.kpi import kpi_chain_sql
+
+    return {"degradation_episodes": "WITH " + kpi_chain_sql() + episodes_cte() + "SELECT * FROM episodes"}
 
 
 REFERENCE_SQL = _reference_sql()
