@@ -16,6 +16,12 @@ class NetworkData:
 
     Every attribute is a lazy DataFrame (nothing runs until an action), built
     once per instance so that jobs sharing an input share its plan.
+
+    With ``materialize`` the filled KPI grid and the processed alarm table are
+    computed once and checkpointed to the shared checkpoint folder: a job that
+    reads them in several branches then reads stored rows instead of repeating
+    the cleaning chain per branch, and a lost executor does not send it back to
+    the raw inputs.
     """
 
     def __init__(
@@ -26,8 +32,10 @@ class NetworkData:
         fmt: str = "parquet",
         start=None,
         end=None,
+        materialize: bool = False,
     ):
         self.spark = spark
+        self.materialize = materialize
         self.folder = folder
         self.settings = settings
         self.fmt = fmt
@@ -60,6 +68,14 @@ class NetworkData:
     def rules(self) -> Rules:
         return load_rules(self.kpi_catalog, self.alarm_catalog, self.settings.metrics)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        from cellwatch.session import checkpoint_dir
+
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def _window(self, df: DataFrame) -> DataFrame:
         if self.start is None and self.end is None:
             return df
@@ -101,8 +117,8 @@ class NetworkData:
         )
 
         enriched = classify_alarms(alarm_time_features(self.alarm_deduped, self.settings), self.rules)
-        return site_reliability(inter_alarm_gap(enriched, self.settings), self.settings).select(
-            *PROCESSED_ALARM_COLUMNS
+        return self._keep(
+            site_reliability(inter_alarm_gap(enriched, self.settings), self.settings).select(*PROCESSED_ALARM_COLUMNS)
         )
 
     @cached_property
@@ -115,7 +131,7 @@ class NetworkData:
     def kpi_filled(self) -> DataFrame:
         from cellwatch.operators.kpi import impute
 
-        return impute(self.kpi_grid, self.settings.missing_strategy, self.settings)
+        return self._keep(impute(self.kpi_grid, self.settings.missing_strategy, self.settings))
 
     @cached_property
     def kpi(self) -> DataFrame:

@@ -35,6 +35,11 @@ def _data(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTING
     return NetworkData(spark, folder, settings)
 
 
+def _shared(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> NetworkData:
+    """Inputs for jobs that read the cleaned tables in several branches: cleaned once, then stored."""
+    return NetworkData(spark, folder, settings, materialize=True)
+
+
 # Alarm cleaning
 
 
@@ -347,28 +352,28 @@ def cooccurrence_matrix(spark, folder):
 
 
 def root_cause_ranking(spark, folder):
-    return _ranking(_data(spark, folder))
+    return _ranking(_shared(spark, folder))
 
 
 def top_lag_curves(spark, folder):
-    d = _data(spark, folder)
+    d = _shared(spark, folder)
     profiles = corr.lag_profiles(d.kpi_filled, d.alarms, d.rules, d.settings)
     return corr.top_lag_curves(corr.lag_summary(profiles, d.rules), profiles)
 
 
 def root_cause_report(spark, folder):
-    return corr.root_cause_report(_ranking(_data(spark, folder)))
+    return corr.root_cause_report(_ranking(_shared(spark, folder)))
 
 
 def root_cause_priority_map(spark, folder):
-    return corr.root_cause_priority_map(_ranking(_data(spark, folder)))
+    return corr.root_cause_priority_map(_ranking(_shared(spark, folder)))
 
 
 # Dashboard and report tables
 
 
 def headline_cards(spark, folder, sites=()):
-    d = _data(spark, folder)
+    d = _shared(spark, folder)
     return rep.headline_cards(
         breaches.breach_by_metric(d.kpi_flags, d.rules),
         _ranking(d),
@@ -379,7 +384,7 @@ def headline_cards(spark, folder, sites=()):
 
 
 def site_universe(spark, folder, sites=()):
-    d = _data(spark, folder)
+    d = _shared(spark, folder)
     return rep.site_universe(
         breaches.breach_by_site(d.kpi_flags, d.rules, d.settings), freq.alarm_by_site(d.alarms), d.episodes, sites
     )
@@ -391,7 +396,7 @@ def alarm_frequency_report(spark, folder):
 
 
 def executive_highlights(spark, folder):
-    d = _data(spark, folder)
+    d = _shared(spark, folder)
     return rep.executive_highlights(
         breaches.breach_by_metric(d.kpi_flags, d.rules),
         breaches.breach_by_site(d.kpi_flags, d.rules, d.settings),
