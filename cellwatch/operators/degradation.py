@@ -207,7 +207,25 @@ episodes AS (
 def _reference_sql() -> dict[str, str]:
     from cellwatch.operators.kpi import kpi_chain_sql
 
-    return {"degradation_episodes": "WITH " + kpi_chain_sql() + episodes_cte() + "SELECT * FROM episodes"}
+    from cellwatch.config import METRICS
+
+    daily = " UNION ALL ".join(
+        f"""SELECT '{m}' AS metric, technology, CAST(ts AS DATE) AS day, avg({m}) AS daily_mean,
+  CAST(count_if({m}_breach) AS DOUBLE) / count(*) AS breach_rate
+FROM kpi_flags WHERE technology IS NOT NULL GROUP BY ALL"""
+        for m in METRICS
+    )
+    return {
+        "degradation_episodes": "WITH " + kpi_chain_sql() + episodes_cte() + "SELECT * FROM episodes",
+        "daily_kpi_trend": "WITH "
+        + kpi_chain_sql()
+        + f""", daily AS ({daily})
+SELECT metric, technology, day, daily_mean, breach_rate,
+  avg(daily_mean) OVER (PARTITION BY metric, technology ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+    AS rolling_7d_mean,
+  breach_rate > 0.5 AS high_breach_day
+FROM daily""",
+    }
 
 
 REFERENCE_SQL = _reference_sql()

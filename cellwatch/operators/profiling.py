@@ -356,3 +356,69 @@ def infer_granularity(kpi: DataFrame) -> DataFrame:
         F.floor(F.col("gap") / F.lit(60_000_000)).cast("long").alias("granularity_minutes"),
         (F.floor(F.try_divide(F.col("span"), F.col("gap"))) + 1).cast("long").alias("expected_rows_per_site"),
     )
+
+
+# Reference statements (DuckDB) of the profiling tables, used to test the jobs.
+# They read ``kpi_clean`` and ``alarm_clean`` of the two cleaning chains.
+def _reference_sql() -> dict[str, str]:
+    from cellwatch.operators.alarms import ALARM_CHAIN_SQL
+    from cellwatch.operators.kpi import kpi_chain_sql
+
+    base = "WITH " + kpi_chain_sql() + ", " + ALARM_CHAIN_SQL
+    kpi_names = {"timestamp": "ts"}
+    alarm_names = {"timestamp": "ts", "cleared_timestamp": "cleared"}
+    nulls = " UNION ALL ".join(
+        [
+            f"SELECT 'kpi' AS table_name, '{c}' AS column_name, "
+            f"round_even(CAST(count(*) - count({kpi_names.get(c, c)}) AS DOUBLE) / count(*) * 100.0 * 100.0, 0) / 100.0 "
+            f"AS missing_pct FROM kpi_clean"
+            for c in KPI_COLUMNS
+        ]
+        + [
+            f"SELECT 'alarm', '{c}', "
+            f"round_even(CAST(count(*) - count({alarm_names.get(c, c)}) AS DOUBLE) / count(*) * 100.0 * 100.0, 0) / 100.0 "
+            f"FROM alarm_clean"
+            for c in ALARM_COLUMNS
+        ]
+    )
+    hourly = " UNION ALL ".join(
+        f"""SELECT '{m}' AS metric, h.hour_start, avg(k.{m}) AS mean_value,
+  coalesce(CASE WHEN c.breach_direction = 'below' THEN avg(k.{m}) < c.threshold ELSE avg(k.{m}) > c.threshold END, false) AS breach
+FROM hours h LEFT JOIN kpi_clean k ON date_trunc('hour', k.ts) = h.hour_start
+CROSS JOIN (SELECT * FROM kpi_catalog WHERE metric = '{m}') c
+GROUP BY h.hour_start, c.breach_direction, c.threshold"""
+        for m in METRICS
+    )
+    return {
+        "kpi_overview": base
+        + """SELECT count(*) AS n_rows, 12 AS n_columns, count(DISTINCT network_element_id) AS n_sites,
+  min(ts) AS first_time, max(ts) AS last_time,
+  list_sort(list_distinct(list(technology) FILTER (WHERE technology IS NOT NULL))) AS technologies,
+  list_sort(list_distinct(list(region) FILTER (WHERE region IS NOT NULL))) AS regions
+FROM kpi_clean""",
+        "null_profile": base + nulls,
+        "alarm_type_site_counts": base
+        + """, types AS (SELECT DISTINCT alarm_type FROM alarm_clean WHERE alarm_type IS NOT NULL),
+sites AS (SELECT DISTINCT network_element_id FROM alarm_clean WHERE network_element_id IS NOT NULL),
+counts AS (SELECT alarm_type, network_element_id, count(*) AS n FROM alarm_clean GROUP BY ALL)
+SELECT t.alarm_type, s.network_element_id, coalesce(c.n, 0) AS n
+FROM types t CROSS JOIN sites s
+LEFT JOIN counts c ON c.alarm_type = t.alarm_type AND c.network_element_id = s.network_element_id""",
+        "kpi_hour_site_means": base
+        + """SELECT network_element_id, CAST(hour(ts) AS INTEGER) AS hour, avg(throughput_mbps) AS mean_value
+FROM kpi_clean WHERE network_element_id IS NOT NULL GROUP BY ALL""",
+        "alarm_temporal_counts": base
+        + """SELECT 'hour' AS grain, CAST(hour(ts) AS INTEGER) AS slot, severity, count(*) AS n
+FROM alarm_clean WHERE severity IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'weekday', CAST(isodow(ts) - 1 AS INTEGER), severity, count(*)
+FROM alarm_clean WHERE severity IS NOT NULL GROUP BY ALL""",
+        "kpi_hourly_series": base
+        + f""", hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(ts)), date_trunc('hour', max(ts)), INTERVAL 1 HOUR)) AS hour_start
+  FROM kpi_clean)
+{hourly}""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
