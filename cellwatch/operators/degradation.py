@@ -217,6 +217,36 @@ FROM kpi_flags WHERE technology IS NOT NULL GROUP BY ALL"""
     )
     return {
         "degradation_episodes": "WITH " + kpi_chain_sql() + episodes_cte() + "SELECT * FROM episodes",
+        "daily_health_trend": "WITH "
+        + kpi_chain_sql()
+        + """, daily AS (
+  SELECT technology, CAST(ts AS DATE) AS day, avg(kpi_health_score) AS daily_health
+  FROM kpi_flags WHERE technology IS NOT NULL GROUP BY ALL)
+SELECT technology, day, daily_health,
+  avg(daily_health) OVER (PARTITION BY technology ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS rolling_7d,
+  CASE WHEN daily_health >= 80 THEN 'good' WHEN daily_health >= 60 THEN 'warning'
+       WHEN daily_health IS NOT NULL THEN 'poor' END AS status
+FROM daily""",
+        "degradation_stats": "WITH "
+        + kpi_chain_sql()
+        + episodes_cte()
+        + """SELECT count(*) AS n_episodes, count(DISTINCT network_element_id) AS n_sites, max(duration_hours) AS longest_hours,
+  (SELECT metric FROM episodes GROUP BY metric ORDER BY count(*) DESC, metric LIMIT 1) AS top_metric
+FROM episodes""",
+        "degradation_histogram": "WITH "
+        + kpi_chain_sql()
+        + episodes_cte()
+        + """, b AS (SELECT min(duration_hours) AS lo, max(duration_hours) AS hi, (max(duration_hours) - min(duration_hours)) / 30.0 AS w
+  FROM episodes),
+placed AS (
+  SELECT e.metric, b.lo AS mn, b.hi AS mx, b.w,
+    CASE WHEN b.hi = b.lo THEN 0 ELSE list_max(list_filter(range(30), lambda i: e.duration_hours >= b.lo + i * b.w)) END AS bin
+  FROM episodes e, b)
+SELECT metric, CAST(bin AS INTEGER) AS bin,
+  CASE WHEN mx = mn THEN mn ELSE mn + bin * w END AS lo,
+  CASE WHEN mx = mn THEN mx WHEN bin = 29 THEN mx ELSE mn + (bin + 1) * w END AS hi,
+  count(*) AS n
+FROM placed GROUP BY ALL""",
         "daily_kpi_trend": "WITH "
         + kpi_chain_sql()
         + f""", daily AS ({daily})

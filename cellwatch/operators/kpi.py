@@ -418,6 +418,26 @@ def _reference_sql() -> dict[str, str]:
         "kpi_clean_timestamps": "WITH " + chain + f"SELECT {base} FROM kpi_clean",
         "kpi_regular_grid": "WITH " + chain + f"SELECT {base} FROM kpi_grid",
         "impute_ffill": "WITH " + chain + f"SELECT {base} FROM kpi_filled",
+        "impute_interpolate": "WITH "
+        + chain
+        + ", numbered AS (SELECT *, row_number() OVER (PARTITION BY network_element_id ORDER BY ts) AS pos FROM kpi_grid), "
+        + "bounds AS (SELECT *, "
+        + ", ".join(
+            f"last_value({m} IGNORE NULLS) OVER up AS {m}__pv, "
+            f"last_value(CASE WHEN {m} IS NOT NULL THEN pos END IGNORE NULLS) OVER up AS {m}__pp, "
+            f"first_value({m} IGNORE NULLS) OVER down AS {m}__nv, "
+            f"first_value(CASE WHEN {m} IS NOT NULL THEN pos END IGNORE NULLS) OVER down AS {m}__np"
+            for m in ms
+        )
+        + " FROM numbered WINDOW up AS (PARTITION BY network_element_id ORDER BY ts ROWS UNBOUNDED PRECEDING), "
+        + "down AS (PARTITION BY network_element_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) "
+        + 'SELECT ts AS "timestamp", network_element_id, technology, region, '
+        + ", ".join(
+            f"coalesce({m}, CASE WHEN {m}__pv IS NOT NULL AND {m}__nv IS NOT NULL THEN "
+            f"({m}__nv - {m}__pv) / ({m}__np - {m}__pp) * (pos - {m}__pp) + {m}__pv END, {m}__pv, {m}__nv) AS {m}"
+            for m in ms
+        )
+        + " FROM bounds",
         "kpi_flag_missing": "WITH "
         + chain
         + f"SELECT {base}, "

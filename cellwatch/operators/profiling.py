@@ -389,7 +389,37 @@ CROSS JOIN (SELECT * FROM kpi_catalog WHERE metric = '{m}') c
 GROUP BY h.hour_start, c.breach_direction, c.threshold"""
         for m in METRICS
     )
+    stats = " UNION ALL ".join(
+        f"""SELECT '{m}' AS metric, min(k.{m}) AS min, avg(k.{m}) AS mean, quantile_cont(k.{m}, 0.5) AS median,
+  max(k.{m}) AS max, stddev_samp(k.{m}) AS std,
+  round_even(CAST(count_if(CASE WHEN c.breach_direction = 'below' THEN k.{m} < c.threshold ELSE k.{m} > c.threshold END)
+    AS DOUBLE) / count(k.{m}) * 100.0 * 100.0, 0) / 100.0 AS breach_pct
+FROM kpi_clean k CROSS JOIN (SELECT * FROM kpi_catalog WHERE metric = '{m}') c GROUP BY c.breach_direction, c.threshold"""
+        for m in METRICS
+    )
+    r1 = "round_even(({}) * 10.0, 0) / 10.0"
+    dur = ", ".join(
+        [
+            "count(*) AS n",
+            r1.format("avg(duration_minutes)") + " AS mean",
+            r1.format("stddev_samp(duration_minutes)") + " AS std",
+            r1.format("min(duration_minutes)") + " AS min",
+            r1.format("quantile_cont(duration_minutes, 0.25)") + " AS p25",
+            r1.format("quantile_cont(duration_minutes, 0.5)") + " AS median",
+            r1.format("quantile_cont(duration_minutes, 0.75)") + " AS p75",
+            r1.format("max(duration_minutes)") + " AS max",
+        ]
+    )
     return {
+        "kpi_metric_stats": base + stats,
+        "alarm_duration_stats": base
+        + f"""SELECT severity, {dur} FROM alarm_clean WHERE duration_minutes IS NOT NULL AND severity IS NOT NULL GROUP BY severity
+UNION ALL
+SELECT NULL, {dur} FROM alarm_clean WHERE duration_minutes IS NOT NULL""",
+        "alarm_overview": base
+        + """SELECT count(*) AS n_rows, 13 AS n_columns, count(DISTINCT network_element_id) AS n_sites,
+  min(ts) AS first_raise, max(ts) AS last_raise, count(DISTINCT alarm_type) AS n_types
+FROM alarm_clean""",
         "kpi_overview": base
         + """SELECT count(*) AS n_rows, 12 AS n_columns, count(DISTINCT network_element_id) AS n_sites,
   min(ts) AS first_time, max(ts) AS last_time,
