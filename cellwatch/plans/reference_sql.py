@@ -11,8 +11,10 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     from cellwatch.operators import alarms, breaches, correlation, degradation, frequency, kpi, profiling
+    from cellwatch.streaming import alarms as stream_alarms
+    from cellwatch.streaming import kpi as stream_kpi
 
     out: dict[str, str] = {}
-    for module in (alarms, frequency, kpi, breaches, degradation, correlation, profiling):
+    for module in (alarms, frequency, kpi, breaches, degradation, correlation, profiling, stream_alarms, stream_kpi):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out

@@ -178,3 +178,30 @@ def read_open_alarms(spark: SparkSession, output: str) -> DataFrame:
     if not table_exists(spark, output):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(output)
+
+
+# Reference statements (DuckDB) of the results once the whole log has arrived,
+# used to test the streaming jobs: flap removal on the parsed rows (no closing)
+# and the distinct open alarms.
+def _reference_sql() -> dict[str, str]:
+    from cellwatch.operators.alarms import ALARM_CHAIN_SQL
+
+    columns = """alarm_id, ts AS "timestamp", cleared AS cleared_timestamp, network_element_id, technology, region,
+  alarm_type, alarm_code, severity, severity_rank, status, description, duration_minutes"""
+    return {
+        "alarm_stream_dedupe": "WITH "
+        + ALARM_CHAIN_SQL
+        + f""", parsed_flagged AS (
+  SELECT *, coalesce(network_element_id IS NOT NULL AND alarm_type IS NOT NULL AND
+    date_diff('microsecond', lag(ts) OVER (PARTITION BY network_element_id, alarm_type ORDER BY ts, alarm_id), ts) < 600000000,
+    false) AS is_flap
+  FROM alarm_clean)
+SELECT {columns} FROM parsed_flagged WHERE NOT is_flap""",
+        "open_alarms_stream": "WITH "
+        + ALARM_CHAIN_SQL
+        + """SELECT DISTINCT alarm_id, network_element_id, alarm_type, severity, ts AS "timestamp"
+FROM alarm_clean WHERE status = 'Active' AND cleared IS NULL""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()

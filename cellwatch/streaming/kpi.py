@@ -67,3 +67,42 @@ def read_breach_counts(spark: SparkSession, store: str, rules: Rules) -> DataFra
         schema = f"{SITE} string, day date, " + ", ".join(f"{c} bigint" for c in names)
         return spark.createDataFrame([], schema)
     return parts.groupBy(SITE, "day").agg(*[F.sum(c).cast("bigint").alias(c) for c in names])
+
+
+# Reference statement (DuckDB) of the counts once every sample has arrived, used
+# to test the streaming job: distinct raw rows, parsed, flagged on raw values.
+def _reference_sql() -> dict[str, str]:
+    from cellwatch.config import METRICS
+    from cellwatch.operators.alarms import WALLCLOCK_SQL
+
+    parse = WALLCLOCK_SQL.format(c='"timestamp"')
+    cmp = "(CASE WHEN c.{m}__dir = 'below' THEN {v} < {t} ELSE {v} > {t} END)"
+    flags = []
+    for m in METRICS:
+        v = f"CASE WHEN isnan(s.{m}) THEN NULL ELSE s.{m} END"
+        generic = cmp.format(m=m, v=v, t=f"c.{m}__t")
+        by_tech = (
+            f"CASE s.technology WHEN '4G' THEN {cmp.format(m=m, v=v, t=f'c.{m}__t4')} "
+            f"WHEN '5G' THEN {cmp.format(m=m, v=v, t=f'c.{m}__t5')} ELSE false END"
+        )
+        flags.append(
+            f"coalesce(CASE WHEN c.{m}__t4 IS NOT NULL OR c.{m}__t5 IS NOT NULL THEN {by_tech} ELSE {generic} END, false) AS {m}_b"
+        )
+    cat = ", ".join(
+        f"max(breach_direction) FILTER (WHERE metric = '{m}') AS {m}__dir, max(threshold) FILTER (WHERE metric = '{m}') AS {m}__t, "
+        f"max(threshold_4g) FILTER (WHERE metric = '{m}') AS {m}__t4, max(threshold_5g) FILTER (WHERE metric = '{m}') AS {m}__t5"
+        for m in METRICS
+    )
+    counts = ", ".join(f"count_if({m}_b) AS {m}_breaches" for m in METRICS)
+    any_b = " OR ".join(f"{m}_b" for m in METRICS)
+    return {
+        "kpi_breach_stream": f"""WITH distinct_rows AS (SELECT DISTINCT * FROM kpi_samples),
+c AS (SELECT {cat} FROM kpi_catalog),
+parsed AS (SELECT s.network_element_id, {parse} AS ts, {", ".join(flags)}
+  FROM distinct_rows s CROSS JOIN c)
+SELECT network_element_id, CAST(ts AS DATE) AS day, count(*) AS n_samples, count_if({any_b}) AS n_any_breach, {counts}
+FROM parsed WHERE ts IS NOT NULL AND network_element_id IS NOT NULL GROUP BY ALL""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
