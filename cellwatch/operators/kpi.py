@@ -414,6 +414,33 @@ def _reference_sql() -> dict[str, str]:
     ms = list(METRICS)
     base = "ts AS \"timestamp\", network_element_id, technology, region, " + ", ".join(ms)
     chain = kpi_chain_sql()
+    # Change from the previous grid row, and trailing rolling statistics.
+    roc_select = (
+        'SELECT network_element_id, ts AS "timestamp", '
+        + ", ".join(
+            f"round_even(({m} - lag({m}) OVER w) * 10000.0, 0) / 10000.0 AS {m}_delta" for m in ms
+        )
+        + ", "
+        + ", ".join(
+            f"round_even(((CASE WHEN lag({m}) OVER w <> 0 THEN {m} / lag({m}) OVER w END) - 1.0) * 100.0 * 100.0, 0) / 100.0 AS {m}_pct_chg"
+            for m in ms
+        )
+        + " FROM kpi_filled WINDOW w AS (PARTITION BY network_element_id ORDER BY ts)"
+    )
+    roll_select = (
+        'SELECT network_element_id, ts AS "timestamp", '
+        + ", ".join(
+            f"{_exact_mean_r4_sql(m, f'w{n}')} AS {m}_roll_{label}_mean, "
+            f"round_even(stddev_samp({m}) OVER w{n} * 10000.0, 0) / 10000.0 AS {m}_roll_{label}_std"
+            for m in ms
+            for label, n in DEFAULT_SETTINGS.rolling_windows
+        )
+        + " FROM kpi_filled WINDOW "
+        + ", ".join(
+            f"w{n} AS (PARTITION BY network_element_id ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+            for _, n in DEFAULT_SETTINGS.rolling_windows
+        )
+    )
     return {
         "kpi_clean_timestamps": "WITH " + chain + f"SELECT {base} FROM kpi_clean",
         "kpi_regular_grid": "WITH " + chain + f"SELECT {base} FROM kpi_grid",
@@ -454,32 +481,31 @@ def _reference_sql() -> dict[str, str]:
         + """SELECT network_element_id, ts AS "timestamp", CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS dayofweek,
        isodow(ts) - 1 >= 5 AS is_weekend, hour(ts) >= 8 AND hour(ts) < 22 AS is_peak_hour,
        CASE WHEN hour(ts) >= 8 AND hour(ts) < 22 THEN 'peak' ELSE 'off_peak' END AS time_slot FROM kpi_grid""",
-        "kpi_rate_of_change": "WITH "
+        "kpi_rate_of_change": "WITH " + chain + roc_select,
+        "kpi_rolling_stats": "WITH " + chain + roll_select,
+        "kpi_preprocess": "WITH "
         + chain
-        + 'SELECT network_element_id, ts AS "timestamp", '
-        + ", ".join(
-            f"round_even(({m} - lag({m}) OVER w) * 10000.0, 0) / 10000.0 AS {m}_delta" for m in ms
-        )
+        + ", rolled AS ("
+        + roll_select
+        + "), changed AS ("
+        + roc_select
+        + ') SELECT f.ts AS "timestamp", f.network_element_id, f.technology, f.region, '
+        + ", ".join(f"f.{m}" for m in ms)
         + ", "
+        + ", ".join(f"f.{m}_breach" for m in ms)
+        + ", f.any_breach, f.critical_kpi_count, f.hour, f.dayofweek, f.dayofweek >= 5 AS is_weekend, "
+        + "hour(f.ts) >= 8 AND hour(f.ts) < 22 AS is_peak_hour, "
+        + "CASE WHEN hour(f.ts) >= 8 AND hour(f.ts) < 22 THEN 'peak' ELSE 'off_peak' END AS time_slot, "
         + ", ".join(
-            f"round_even(((CASE WHEN lag({m}) OVER w <> 0 THEN {m} / lag({m}) OVER w END) - 1.0) * 100.0 * 100.0, 0) / 100.0 AS {m}_pct_chg"
-            for m in ms
-        )
-        + " FROM kpi_filled WINDOW w AS (PARTITION BY network_element_id ORDER BY ts)",
-        "kpi_rolling_stats": "WITH "
-        + chain
-        + 'SELECT network_element_id, ts AS "timestamp", '
-        + ", ".join(
-            f"{_exact_mean_r4_sql(m, f'w{n}')} AS {m}_roll_{label}_mean, "
-            f"round_even(stddev_samp({m}) OVER w{n} * 10000.0, 0) / 10000.0 AS {m}_roll_{label}_std"
-            for m in ms
-            for label, n in DEFAULT_SETTINGS.rolling_windows
+            f"r.{m}_roll_{label}_{stat}" for m in ms for label, _ in DEFAULT_SETTINGS.rolling_windows for stat in ("mean", "std")
         )
-        + " FROM kpi_filled WINDOW "
-        + ", ".join(
-            f"w{n} AS (PARTITION BY network_element_id ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
-            for _, n in DEFAULT_SETTINGS.rolling_windows
-        ),
+        + ", "
+        + ", ".join(f"c.{m}_delta" for m in ms)
+        + ", "
+        + ", ".join(f"c.{m}_pct_chg" for m in ms)
+        + ", f.kpi_health_score FROM kpi_flags f "
+        + 'JOIN rolled r ON r.network_element_id = f.network_element_id AND r."timestamp" = f.ts '
+        + 'JOIN changed c ON c.network_element_id = f.network_element_id AND c."timestamp" = f.ts',
     }
 
 
