@@ -410,7 +410,72 @@ FROM kpi_clean k CROSS JOIN (SELECT * FROM kpi_catalog WHERE metric = '{m}') c G
             r1.format("max(duration_minutes)") + " AS max",
         ]
     )
+    def box(values: str, keys: str) -> str:
+        """Box statistics of ``values`` (a query with columns key..., x) grouped by ``keys``."""
+        return f""", vals AS ({values}),
+q AS (SELECT {keys}, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+  FROM vals GROUP BY {keys}),
+w AS (
+  SELECT {", ".join(f"q.{k}" for k in keys.split(", "))}, q.q1, q.median, q.q3,
+    min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+    max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+  FROM q JOIN vals v USING ({keys}) GROUP BY ALL)
+SELECT w.*, (SELECT count(*) FROM vals v2 WHERE {" AND ".join(f"v2.{k} = w.{k}" for k in keys.split(", "))}
+  AND (v2.x < w.whisker_low OR v2.x > w.whisker_high)) AS n_outliers
+FROM w"""
+
+    kpi_vals = " UNION ALL ".join(
+        f"SELECT '{m}' AS metric, technology, {m} AS x FROM kpi_clean WHERE {m} IS NOT NULL AND technology IS NOT NULL"
+        for m in METRICS
+    )
+    hist_vals = " UNION ALL ".join(f"SELECT '{m}' AS metric, {m} AS x FROM kpi_clean WHERE {m} IS NOT NULL" for m in METRICS)
     return {
+        "kpi_box_stats": base + box(kpi_vals, "metric, technology"),
+        "alarm_duration_box_stats": base
+        + box("SELECT severity, duration_minutes AS x FROM alarms WHERE duration_minutes IS NOT NULL AND severity IS NOT NULL", "severity"),
+        "kpi_histogram": base
+        + f""", vals AS ({hist_vals}),
+b AS (SELECT metric, min(x) AS lo, max(x) AS hi, count(*) AS total, (max(x) - min(x)) / 60.0 AS w FROM vals GROUP BY metric),
+placed AS (
+  SELECT v.metric, CASE WHEN b.hi = b.lo THEN 0 ELSE list_max(list_filter(range(60), lambda i: v.x >= b.lo + i * b.w)) END AS bin
+  FROM vals v JOIN b USING (metric)),
+counts AS (SELECT metric, bin, count(*) AS n FROM placed GROUP BY ALL),
+bins AS (
+  SELECT b.*, i AS bin FROM b, (SELECT unnest(range(60)) AS i) r WHERE b.hi > b.lo OR r.i = 0),
+edged AS (
+  SELECT metric, bin, total,
+    CASE WHEN hi = lo THEN lo ELSE lo + bin * w END AS e_lo,
+    CASE WHEN hi = lo THEN hi WHEN bin = 59 THEN hi ELSE lo + (bin + 1) * w END AS e_hi
+  FROM bins)
+SELECT e.metric, CAST(e.bin AS INTEGER) AS bin, e.e_lo AS lo, e.e_hi AS hi, coalesce(c.n, 0) AS n,
+  CASE WHEN e.e_hi > e.e_lo THEN coalesce(c.n, 0) / (e.total * (e.e_hi - e.e_lo)) END AS density
+FROM edged e LEFT JOIN counts c ON c.metric = e.metric AND c.bin = e.bin""",
+        "value_counts": base
+        + """, kpi_n AS (SELECT count(*) AS total FROM kpi_clean),
+alarm_n AS (SELECT count(*) AS total FROM alarm_clean),
+kpi_vals AS (
+  SELECT 'technology' AS field, technology AS value FROM kpi_clean UNION ALL SELECT 'region', region FROM kpi_clean),
+alarm_vals AS (
+  SELECT 'severity' AS field, severity AS value FROM alarm_clean
+  UNION ALL SELECT 'status', status FROM alarm_clean
+  UNION ALL SELECT 'alarm_type', alarm_type FROM alarm_clean
+  UNION ALL SELECT 'alarm_category', coalesce(c.alarm_category, 'Other')
+    FROM alarm_clean a LEFT JOIN alarm_catalog c ON c.alarm_type = a.alarm_type),
+counted AS (
+  SELECT field, value, count(*) AS n, 'kpi' AS t FROM kpi_vals WHERE value IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT field, value, count(*), 'alarm' FROM alarm_vals WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY field ORDER BY n DESC, value) AS rn FROM counted)
+SELECT field, value, n,
+  round_even(CAST(n AS DOUBLE) / (CASE WHEN t = 'kpi' THEN (SELECT total FROM kpi_n) ELSE (SELECT total FROM alarm_n) END)
+    * 100.0 * 100.0, 0) / 100.0 AS share_pct
+FROM ranked WHERE field <> 'alarm_type' OR rn <= 12""",
+        "infer_granularity": base
+        + """, sited AS (SELECT network_element_id, ts FROM kpi_clean WHERE network_element_id IS NOT NULL),
+gaps AS (SELECT date_diff('microsecond', lag(ts) OVER (PARTITION BY network_element_id ORDER BY ts), ts) AS gap FROM sited),
+common AS (SELECT gap FROM gaps WHERE gap IS NOT NULL GROUP BY gap ORDER BY count(*) DESC, gap LIMIT 1)
+SELECT CAST(floor(c.gap / 60000000) AS BIGINT) AS granularity_minutes,
+  CAST(floor(date_diff('microsecond', min(s.ts), max(s.ts)) / c.gap) AS BIGINT) + 1 AS expected_rows_per_site
+FROM sited s, common c GROUP BY c.gap""",
         "kpi_metric_stats": base + stats,
         "alarm_duration_stats": base
         + f"""SELECT severity, {dur} FROM alarm_clean WHERE duration_minutes IS NOT NULL AND severity IS NOT NULL GROUP BY severity

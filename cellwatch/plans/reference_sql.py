@@ -10,12 +10,13 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from cellwatch.operators import alarms, breaches, correlation, degradation, frequency, kpi, profiling
+    from cellwatch.operators import alarms, breaches, correlation, degradation, frequency, kpi, profiling, reports
     from cellwatch.plans import preprocess
     from cellwatch.streaming import alarms as stream_alarms
     from cellwatch.streaming import kpi as stream_kpi
 
     out: dict[str, str] = {}
-    for module in (alarms, frequency, kpi, breaches, degradation, correlation, profiling, preprocess, stream_alarms, stream_kpi):
+    modules = (alarms, frequency, kpi, breaches, degradation, correlation, profiling, reports, preprocess)
+    for module in (*modules, stream_alarms, stream_kpi):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out
