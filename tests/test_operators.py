@@ -108,3 +108,28 @@ def test_flap_within_window_across_midnight(spark, minutes):
     rows = [_alarm("ALM1", 5), _alarm("ALM2", 5 + minutes + 0.5)]
     clean = clean_alarm_timestamps(spark.createDataFrame(rows, ALARM_RAW_SCHEMA))
     assert [r.alarm_id for r in dedupe_flapping(clean).collect()] == ["ALM1"]
+
+
+def test_density_matches_brute_force(spark, small):
+    import numpy as np
+
+    from cellwatch.config import METRICS
+    from cellwatch.operators.kpi import clean_kpi_timestamps
+    from cellwatch.operators.profiling import kpi_density
+
+    clean = clean_kpi_timestamps(read_table(spark, small, "kpi_samples"))
+    got = {(r.metric, r.point): (r.x, r.density) for r in kpi_density(clean).collect()}
+    pdf = clean.select(*METRICS).toPandas()
+    for m in METRICS:
+        v = pdf[m].dropna().to_numpy(dtype=float)
+        if len(np.unique(v)) < 2:
+            assert not any(k[0] == m for k in got)
+            continue
+        n, a, b = len(v), v.min(), v.max()
+        h = v.std(ddof=1) * n ** (-0.2)
+        xs = np.linspace(a - (b - a) / 2, b + (b - a) / 2, 1000)
+        want = np.exp(-0.5 * ((xs[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (n * h * np.sqrt(2 * np.pi))
+        for i in (0, 1, 250, 499, 500, 998, 999):
+            x, d = got[(m, i)]
+            assert x == pytest.approx(xs[i], rel=1e-12, abs=1e-9)
+            assert d == pytest.approx(want[i], rel=1e-9, abs=1e-15)
