@@ -72,19 +72,30 @@ def regular_grid(clean: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
     kept; empty slots get null metrics. Technology and region are carried
     forward from the site's latest earlier non-null value.
 
-    The rows are read once and hash-partitioned by site once; the per-site
-    bounds, the generated grid, the slot de-duplication and the carry-forward
-    window all reuse that partitioning. The grid is generated in day-sized
-    chunks so no generated array grows with a site's span.
+    Repeated samples of one (site, time) are first reduced to the one that
+    would be kept, by an aggregate that combines map-side before its shuffle
+    on (site, time): a site flooded with copies of its samples does not send
+    them all to one task. The reduced rows are then hash-partitioned by site
+    once; the per-site bounds, the generated grid, the slot de-duplication and
+    the carry-forward window all reuse that partitioning, and a site's rows
+    there are bounded by its distinct sample times. The grid is generated in
+    day-sized chunks so no generated array grows with a site's span.
     """
     metrics = present_metrics(clean)
     step = int(settings.granularity_minutes) * MICROS_PER_MINUTE
     site_all = Window.partitionBy(SITE)
-    sited = (
+    carried = ("technology", "region", *metrics)
+    sample_parts = []
+    for c in carried:
+        sample_parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    samples = (
         clean.filter(F.col(SITE).isNotNull())
-        .select(SITE, TS, "technology", "region", *metrics)
-        .repartition(SITE)
-        .withColumns({"_first": F.min(TS).over(site_all), "_last": F.max(TS).over(site_all)})
+        .groupBy(SITE, TS)
+        .agg(F.min(F.struct(*sample_parts)).alias("_s"))
+        .select(SITE, TS, *[F.col("_s")[c].alias(c) for c in carried])
+    )
+    sited = samples.repartition(SITE).withColumns(
+        {"_first": F.min(TS).over(site_all), "_last": F.max(TS).over(site_all)}
     )
 
     # Each row expands to itself (chunk -1) and, on the rows at the site's first

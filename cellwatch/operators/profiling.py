@@ -345,12 +345,25 @@ def infer_granularity(kpi: DataFrame) -> DataFrame:
     whole minutes; the expected rows are ``floor(span / gap) + 1`` over the
     whole table's span, using the uncut gap.
     """
-    sited = kpi.filter(F.col(SITE).isNotNull()).select(SITE, TS)
+    # Repeats of one (site, time) are counted rather than ordered: each repeat
+    # contributes a zero gap, and the window then runs over distinct times only,
+    # so copies of a site's samples never pile up in one task.
+    per_time = (
+        kpi.filter(F.col(SITE).isNotNull() & F.col(TS).isNotNull())
+        .groupBy(SITE, TS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     w = Window.partitionBy(SITE).orderBy(TS)
-    gaps = sited.select(F.timestamp_diff("MICROSECOND", F.lag(TS).over(w), F.col(TS)).alias("_gap")).filter(
-        F.col("_gap").isNotNull()
+    steps = per_time.select(
+        F.timestamp_diff("MICROSECOND", F.lag(TS).over(w), F.col(TS)).alias("_gap"), F.lit(1).cast("long").alias("_k")
+    ).filter(F.col("_gap").isNotNull())
+    repeats = per_time.filter(F.col("_n") > 1).select(
+        F.lit(0).cast("long").alias("_gap"), (F.col("_n") - 1).alias("_k")
     )
-    gap = gaps.agg(F.mode("_gap", deterministic=True).alias("gap"))
+    counted = steps.unionByName(repeats).groupBy("_gap").agg(F.sum("_k").alias("_k"))
+    # The most frequent gap, the smallest one on a tie.
+    top = F.max(F.struct(F.col("_k"), (-F.col("_gap")).alias("_neg")))
+    gap = counted.agg((-top["_neg"]).alias("gap"))
     span = kpi.agg(F.timestamp_diff("MICROSECOND", F.min(TS), F.max(TS)).alias("span"))
     return combine_rows(gap, span).select(
         F.floor(F.col("gap") / F.lit(60_000_000)).cast("long").alias("granularity_minutes"),
