@@ -14,7 +14,7 @@ from cellwatch.config import ALARM_COLUMNS, KPI_COLUMNS, METRICS
 from cellwatch.functions.catalog import Rules, category_of, generic_breach
 from cellwatch.functions.expressions import floor_minutes, pct, round_half_even
 from cellwatch.functions.frames import combine_rows
-from cellwatch.operators.stats import box_stats
+from cellwatch.operators.stats import box_stats, exact_quantiles
 
 SITE = "network_element_id"
 TS = "timestamp"
@@ -82,7 +82,6 @@ def kpi_metric_stats(kpi: DataFrame, rules: Rules) -> DataFrame:
         aggs += [
             F.min(x).alias(f"{r.metric}__min"),
             F.avg(x).alias(f"{r.metric}__mean"),
-            F.median(x).alias(f"{r.metric}__median"),
             F.max(x).alias(f"{r.metric}__max"),
             F.stddev_samp(x).alias(f"{r.metric}__std"),
             round_half_even(pct(F.count_if(x.isNotNull() & generic_breach(r, x)), F.count(x)), 2).alias(
@@ -90,8 +89,8 @@ def kpi_metric_stats(kpi: DataFrame, rules: Rules) -> DataFrame:
             ),
         ]
     wide = kpi.agg(*aggs)
-    stats = ("min", "mean", "median", "max", "std", "breach_pct")
-    return wide.select(
+    stats = ("min", "mean", "max", "std", "breach_pct")
+    per_metric = wide.select(
         F.explode(
             F.array(
                 *[
@@ -101,6 +100,14 @@ def kpi_metric_stats(kpi: DataFrame, rules: Rules) -> DataFrame:
             )
         ).alias("s")
     ).select("s.*")
+    # Medians over the stacked (metric, value) rows, so no metric's values meet in one task.
+    stacked = kpi.select(
+        F.explode(F.array(*[F.struct(F.lit(r.metric).alias("metric"), F.col(r.metric).cast("double").alias("value")) for r in rs])).alias("m")
+    ).select("m.*")
+    medians = exact_quantiles(stacked, "value", ["metric"], {"median": 0.5})
+    return per_metric.join(medians, on="metric", how="left").select(
+        "metric", "min", "mean", "median", "max", "std", "breach_pct"
+    )
 
 
 def value_counts(kpi: DataFrame, alarms: DataFrame, rules: Rules, top_types: int = 12) -> DataFrame:
@@ -147,15 +154,23 @@ def alarm_duration_stats(alarms: DataFrame) -> DataFrame:
             round_half_even(F.avg(d), 1).alias("mean"),
             round_half_even(F.stddev_samp(d), 1).alias("std"),
             round_half_even(F.min(d), 1).alias("min"),
-            round_half_even(F.percentile(d, 0.25), 1).alias("p25"),
-            round_half_even(F.percentile(d, 0.5), 1).alias("median"),
-            round_half_even(F.percentile(d, 0.75), 1).alias("p75"),
             round_half_even(F.max(d), 1).alias("max"),
         ]
 
-    per = vals.filter(F.col("severity").isNotNull()).groupBy("severity").agg(*aggs())
-    overall = vals.agg(*aggs()).select(F.lit(None).cast("string").alias("severity"), "*")
-    return per.unionByName(overall)
+    probs = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+    order = ["severity", "n", "mean", "std", "min", "p25", "median", "p75", "max"]
+    rounded = [round_half_even(F.col(k), 1).alias(k) for k in probs]
+    known = vals.filter(F.col("severity").isNotNull())
+    per = (
+        known.groupBy("severity")
+        .agg(*aggs())
+        .join(exact_quantiles(known, d, ["severity"], probs), on="severity", how="inner")
+        .select(*[c for c in order if c not in probs], *rounded)
+    )
+    overall = combine_rows(vals.agg(*aggs()), exact_quantiles(vals, d, [], probs).select(*probs)).select(
+        F.lit(None).cast("string").alias("severity"), *[c for c in order[1:] if c not in probs], *rounded
+    )
+    return per.unionByName(overall).select(*order)
 
 
 def kpi_histogram(kpi: DataFrame, metrics=METRICS, n_bins: int = 60) -> DataFrame:
