@@ -94,7 +94,11 @@ def regular_grid(clean: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
         .agg(F.min(F.struct(*sample_parts)).alias("_s"))
         .select(SITE, TS, *[F.col("_s")[c].alias(c) for c in carried])
     )
-    sited = samples.repartition(SITE).withColumns(
+    # The per-site windows downstream reuse this partitioning and cost CPU rather
+    # than bytes, so the configured number of partitions is kept as is instead
+    # of letting adaptive execution merge them by size.
+    n_parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sited = samples.repartition(n_parts, SITE).withColumns(
         {"_first": F.min(TS).over(site_all), "_last": F.max(TS).over(site_all)}
     )
 
