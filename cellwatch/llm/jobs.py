@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.llm import packing, personal_data, quality, url_cascade, warc
+from cellwatch.llm import decontamination, packing, personal_data, quality, url_cascade, warc
 from cellwatch.llm.storage import table
 
 # The longest rule that fits a URL decides.
@@ -32,6 +32,12 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_cascade.judge_urls(pages, URL_RULES, url_cascade.domains_with_words(pages, BLOCKED_DOMAIN_WORDS))
 
 
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item found."""
+    documents, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return decontamination.find_leaks(documents, benchmark, "doc_id")
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict for every document."""
     return quality.judge_documents(table(spark, folder, "documents"))
