@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.llm import decontamination, packing, personal_data, quality, url_cascade, warc
+from cellwatch.llm import decontamination, near_duplicates, packing, personal_data, quality, url_cascade, warc
 from cellwatch.llm.storage import table
 
 # The longest rule that fits a URL decides.
@@ -48,6 +48,11 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.report_personal_data(table(spark, folder, "documents"))
 
 
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    return near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to a web archive, normalised and read back."""
     return warc.archive_round_trip(table(spark, folder, "pages"))
