@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.storage import stored
+from cellwatch.llm.storage import sent_if_small, stored
 from cellwatch.llm.words import computed, word_hashes
 
 # 1: hashed, 0: ignored. Even places of a document use the first, odd ones the second.
@@ -81,4 +81,4 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, with the columns they came with."""
     rows = documents.select("text", F.struct("*").alias("_row")).withColumn("_text_key", F.sha1("text"))
     leaked = stored(find_leaks(rows, benchmark, "_text_key").select("_text_key").distinct(), "leaked")
-    return rows.join(leaked, "_text_key", "left_anti").select("_row.*")
+    return rows.join(sent_if_small(leaked), "_text_key", "left_anti").select("_row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.storage import stored
+from cellwatch.llm.storage import Scratch, stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -20,7 +20,8 @@ def components(edges: DataFrame) -> DataFrame:
     to stars in about log(n) rounds; every round is stored, and a node of any
     degree is a join key, never a list in one row.
     """
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    scratch = Scratch()
+    edges = scratch.store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select("b", "a"))
@@ -29,9 +30,11 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         tied = large.join(least, "a")
         small = tied.select("a", F.col("m").alias("b")).union(tied.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        edges = stored(small.distinct(), "edges")
+        edges = scratch.store(small.distinct(), "edges")
         before, state = state, _state(edges)
         if state == before:
             break
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+    labels = stored(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots), "components")
+    scratch.drop()
+    return labels

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.llm import decontamination, near_duplicates, packing, personal_data, quality, url_cascade, warc
+from cellwatch.llm import decontamination, main_text, near_duplicates, packing, personal_data, quality, url_cascade, warc
 from cellwatch.llm.storage import table
 
 # The longest rule that fits a URL decides.
@@ -53,6 +53,11 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
 
 
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(table(spark, folder, "pages"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to a web archive, normalised and read back."""
     return warc.archive_round_trip(table(spark, folder, "pages"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.llm.graph import components
 from cellwatch.llm.hashing import U64, mix, shingle_sets
-from cellwatch.llm.storage import stored
+from cellwatch.llm.storage import Scratch, sent_if_small, stored
 
 BUCKETS = 128
 MANTISSA_BITS = 10
@@ -88,7 +88,7 @@ def _band_keys(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             )
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
     named = lambda df, side, what: df.select(F.col("node").alias(side), F.col(what).alias(f"{what}_{side}"))
 
@@ -98,27 +98,28 @@ def _verified(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(estimate_similarity(a, b) >= LEAST_ESTIMATE))
 
     known = pairs.join(named(sketches, "a", "registers"), "a").join(named(sketches, "b", "registers"), "b")
-    likely_pairs = stored(known.mapInArrow(likely, "a long, b long"), "likely-pairs")
+    likely_pairs = scratch.store(known.mapInArrow(likely, "a long, b long"), "likely-pairs")
 
     wanted = likely_pairs.select(F.col("a").alias("node")).union(likely_pairs.select("b")).distinct()
-    rows = stored(sketches.join(wanted, "node", "left_semi").select("row_key", "node"), "wanted-sets")
+    rows = scratch.store(sketches.join(wanted, "node", "left_semi").select("row_key", "node"), "wanted-sets")
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"])], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["node"], found], ["node", "shingles"])
 
-    texts = documents.join(rows, "row_key").select("node", "text")
-    full = stored(texts.mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
+    texts = documents.join(sent_if_small(rows), "row_key").select("node", "text")
+    full = scratch.store(texts.mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
     both = likely_pairs.join(named(full, "a", "shingles"), "a").join(named(full, "b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
-    return both.select("a", "b", common.alias("common"), "shingles_a", "shingles_b").where(
+    close = both.select("a", "b", common.alias("common"), "shingles_a", "shingles_b").where(
         100 * F.col("common") >= SIMILARITY_PERCENT * either
-    ).select("a", "b")
+    )
+    return scratch.store(close.select("a", "b"), "links")
 
 
-def _across(bands: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFrame:
+def _across(bands: DataFrame, sketches: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """Likely pairs that share a band but not a component.
 
     In a band's group most nodes belong to one component. They are dealt to blocks
@@ -126,7 +127,7 @@ def _across(bands: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFra
     components meets once or twice, and no group is ever in one place.
     """
     own = F.coalesce("component", "node").alias("component")
-    placed = stored(bands.join(labels, "node", "left").select("band", "node", own), "placed")
+    placed = scratch.store(bands.join(labels, "node", "left").select("band", "node", own), "placed")
     mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"), F.count("*").alias("n"))
     mixed = mixed.where("main <> other").select("band", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     rows = placed.join(mixed, "band").withColumn("home", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -158,25 +159,32 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     kind = "row_key long, doc_id long, n_shingles long, node long, check long, registers binary"
     rows = documents.select("row_key", F.col("doc_id").cast("long"), "text")
-    signed = stored(rows.mapInArrow(_signatures, kind), "signatures")
+    scratch = Scratch()
+    signed = scratch.store(rows.mapInArrow(_signatures, kind), "signatures")
     signed = signed.withColumn("node", F.xxhash64("node", "check", "n_shingles"))
     first = F.min_by(F.struct("row_key", "registers"), "row_key").alias("first")
-    sketches = stored(signed.where("n_shingles > 0").groupBy("node").agg(first, F.count("*").alias("copies")).select("node", "copies", "first.*"), "sketches")
+    nodes = signed.where("n_shingles > 0").groupBy("node").agg(first, F.count("*").alias("copies"))
+    sketches = scratch.store(nodes.select("node", "copies", "first.*"), "sketches")
 
     bands = sketches.select("node", "registers").mapInArrow(_band_keys, "node long, band long")
-    # Another node is the centre of each band's group, so that few links need a second look.
-    turned = F.col("node").bitwiseXOR(F.col("band"))
-    centres = bands.groupBy("band").agg(F.min(turned).alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(bands.join(centres, "band"), "bands")
-    centre = F.col("centre").bitwiseXOR(F.col("band"))
-    pairs = shared.select(F.greatest("node", centre).alias("a"), F.least("node", centre).alias("b")).where("a <> b").distinct()
-    links = stored(_verified(pairs, sketches, rows), "links")
-    labels = stored(components(links), "labels")
-    more = _verified(stored(_across(shared.select("band", "node"), sketches, labels), "across"), sketches, rows)
+    sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = scratch.store(bands.join(sizes, "band"), "bands")
+    # The text that others were copied from agrees with most of them in most bands. As the
+    # centre of its groups it links them all, and few pairs need a second look.
+    popular = shared.groupBy("node").agg(F.sum("n").alias("popularity"))
+    ranked = shared.join(popular, "node")
+    centres = ranked.groupBy("band").agg(F.max(F.struct("popularity", "node"))["node"].alias("centre"))
+    pairs = shared.join(centres, "band").where("node <> centre")
+    pairs = pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
+    links = _verified(pairs, sketches, rows, scratch)
+    more = _across(shared.select("band", "node"), sketches, components(links), scratch)
+    more = _verified(scratch.store(more, "across"), sketches, rows, scratch)
     labels = components(links.union(more))
     copied = sketches.where("copies > 1").select("node", F.col("node").alias("component"))
-    labels = stored(labels.union(copied.join(labels, "node", "left_anti")), "labels")
-    return signed.join(labels, "node", "left").select("row_key", "doc_id", "n_shingles", "component")
+    labels = labels.union(copied.join(labels, "node", "left_anti"))
+    classes = stored(signed.join(labels, "node", "left").select("row_key", "doc_id", "n_shingles", "component"), "classes")
+    scratch.drop()
+    return classes
 
 
 def _with_keys(documents: DataFrame) -> DataFrame:
@@ -190,7 +198,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     and kept (whether the document is the one to keep), one row per row of
     ``documents``. A class whose ids are all null has a null component_id.
     """
-    classes = stored(near_duplicate_classes(_with_keys(documents.select("doc_id", "text"))), "classes")
+    classes = near_duplicate_classes(_with_keys(documents.select("doc_id", "text")))
     smallest = classes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     out = classes.join(smallest, "component", "left").withColumn("component_id", alone)
@@ -203,8 +211,8 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     ``documents`` must read the same rows in the same order each time, as a stored table does.
     """
     rows = documents.select("doc_id", "text", F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("row_key"))
-    classes = stored(near_duplicate_classes(rows).where("component is not null"), "classes")
+    classes = near_duplicate_classes(rows).where("component is not null")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")
     first = classes.groupBy("component").agg(F.min(order)["row_key"].alias("row_key"))
     dropped = stored(classes.join(first, "row_key", "left_anti").select("row_key"), "dropped")
-    return rows.join(dropped, "row_key", "left_anti").select("_row.*")
+    return rows.join(sent_if_small(dropped), "row_key", "left_anti").select("_row.*")
