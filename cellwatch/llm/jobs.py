@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellwatch.llm import decontamination, main_text, near_duplicates, packing, personal_data, quality, url_cascade, warc
+from cellwatch.llm import decontamination, main_text, near_duplicates, packing, personal_data, quality, toxicity, url_cascade, warc
 from cellwatch.llm.storage import table
 
 # The longest rule that fits a URL decides.
@@ -66,3 +67,17 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_folder())
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones.
+
+    Returns doc_id, held_out (never used for training), score and predicted.
+    """
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labelled = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.train(documents.join(labelled, "doc_id").select("text", "toxic"))
+    scored = toxicity.score_documents(documents, model)
+    predicted = F.when(F.col("score") >= 0.7, 1).otherwise(0)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
