@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import decontamination, main_text, near_duplicates, packing, personal_data, quality, toxicity, url_cascade, warc
+from cellwatch.llm import decontamination, main_text, near_duplicates, packing, personal_data, quality, repeated_passages, toxicity, url_cascade, warc
 from cellwatch.llm.storage import table
 
 # The longest rule that fits a URL decides.
@@ -54,6 +54,11 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents have."""
+    return repeated_passages.remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract_main_text(table(spark, folder, "pages"))
