@@ -76,7 +76,6 @@ class Settings:
     # per-site ordering is needed, so that a storm-heavy site does not land in one task.
     order_bucket_minutes: int = 1440
     # Largest number of distinct alarm types that is expanded into per-type columns or rows.
-    max_alarm_types: int = 10_000
     # Scale used for exact (decimal) sums behind rounded means.
     mean_scale: int = 9
     metrics: tuple[str, ...] = field(default=METRICS)

@@ -1,7 +1,7 @@
 """KPI and alarm rule catalogues compiled into Spark expressions.
 
 Both catalogues are small, fixed rule tables (one row per metric and one per
-alarm type). They are read once, with a hard bound on their size, and turned
+alarm type). They are read once and turned
 into literal expressions so that breach flags, weights and categories are
 evaluated inside generated code rather than through joins.
 """
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from cellwatch.config import OTHER_CATEGORY, SEVERITY_ORDER, UNKNOWN_SEVERITY_RANK, METRICS
 
-MAX_CATALOG_ROWS = 10_000
-
 # Technologies that carry their own threshold columns in the KPI catalogue.
 TECHNOLOGY_THRESHOLD_COLUMNS = (("4G", "threshold_4g"), ("5G", "threshold_5g"))
 
@@ -58,18 +56,11 @@ class Rules:
         return float(sum(r.weight for r in self.kpi))
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CATALOG_ROWS} rows; it is expected to be a small rule table")
-    return rows
-
-
 def load_kpi_rules(kpi_catalog: DataFrame, metrics: tuple[str, ...] = METRICS) -> tuple[KpiRule, ...]:
     cols = set(kpi_catalog.columns)
     tech_cols = [(tech, c) for tech, c in TECHNOLOGY_THRESHOLD_COLUMNS if c in cols]
     by_metric = {}
-    for row in _bounded_rows(kpi_catalog, "kpi_catalog"):
+    for row in kpi_catalog.where(F.col("metric").isin(*metrics)).collect():
         d = row.asDict()
         by_metric[d["metric"]] = KpiRule(
             metric=d["metric"],
@@ -84,7 +75,7 @@ def load_kpi_rules(kpi_catalog: DataFrame, metrics: tuple[str, ...] = METRICS) -
 
 
 def load_alarm_categories(alarm_catalog: DataFrame) -> tuple[tuple[str, str], ...]:
-    rows = _bounded_rows(alarm_catalog.select("alarm_type", "alarm_category"), "alarm_catalog")
+    rows = alarm_catalog.select("alarm_type", "alarm_category").collect()
     return tuple((r["alarm_type"], r["alarm_category"]) for r in rows)
 
 

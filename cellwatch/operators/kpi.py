@@ -236,40 +236,28 @@ def rolling_columns(metrics, settings: Settings = DEFAULT_SETTINGS) -> list[str]
 def rolling_stats(df: DataFrame, metrics=METRICS, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Trailing mean and sample standard deviation over the last n grid rows, rounded to 4.
 
-    Each window statistic is a difference of running sums (count, sum and sum of
-    squares), so every row costs the same whatever the window length. The sums
-    are exact decimals of the values centred on the site's first value, so a
-    mean that falls on a rounding tie rounds the same way on every run and a
-    constant window has a standard deviation of exactly zero. Values are
-    expected within 1e8 of the site's first value (KPI values are far inside).
+    A mean is a difference of running sums, so every row costs the same whatever
+    the window length. The sums are exact decimals (nine places; values up to
+    1e19), so a mean that falls on a rounding tie rounds the same way on every
+    run. Deviations come from the window's own values in double precision.
     """
     metrics = present_metrics(df, metrics)
     w = _site_window()
-    run, whole = _running(w), _whole(w)
-    dec = "decimal(18,9)"
-    centre = {f"_c_{m}": F.first(F.col(m).cast(dec), ignorenulls=True).over(whole) for m in metrics}
-    out = df.withColumns(centre)
+    run = _running(w)
     sums = {}
     for m in metrics:
-        y = (F.col(m).cast(dec) - F.col(f"_c_{m}")).cast(dec)
-        sums[f"_s1_{m}"] = F.coalesce(F.sum(y).over(run), F.lit(0).cast("decimal(38,9)"))
-        sums[f"_s2_{m}"] = F.coalesce(F.sum(y * y).over(run), F.lit(0).cast("decimal(38,18)"))
+        sums[f"_s_{m}"] = F.coalesce(F.sum(F.col(m).try_cast("decimal(28,9)")).over(run), F.lit(0).cast("decimal(38,9)"))
         sums[f"_n_{m}"] = F.count(m).over(run)
-    out = out.withColumns(sums)
+    out = df.withColumns(sums)
     stats = {}
     for m in metrics:
         for label, n in settings.rolling_windows:
-            s1 = (F.col(f"_s1_{m}") - F.lag(f"_s1_{m}", n, 0).over(w)).cast("decimal(20,9)")
-            s2 = F.col(f"_s2_{m}") - F.lag(f"_s2_{m}", n, 0).over(w)
-            k = F.col(f"_n_{m}") - F.lag(f"_n_{m}", n, 0).over(w)
+            total = (F.col(f"_s_{m}") - F.lag(f"_s_{m}", n, 0).over(w)).cast("decimal(30,9)")
+            k = (F.col(f"_n_{m}") - F.lag(f"_n_{m}", n, 0).over(w)).cast("decimal(10,0)")
             # The mean stays an exact decimal until bround settles a tie half to even.
-            mean = F.when(k > 0, F.bround(F.col(f"_c_{m}") + s1 / k, 4).cast("double"))
-            m2 = s2 - s1 * s1 / k
-            var = F.when(k > 1, (m2 / (k - 1)).cast("double"))
-            stats[f"{m}_roll_{label}_mean"] = mean
-            # greatest() skips nulls, so the k > 1 guard is applied again outside it.
-            std = F.when(k > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
-            stats[f"{m}_roll_{label}_std"] = round_half_even(std, 4)
+            stats[f"{m}_roll_{label}_mean"] = F.when(k > 0, F.bround(total / k, 4).cast("double"))
+            deviation = F.stddev_samp(m).over(w.rowsBetween(1 - n, 0))
+            stats[f"{m}_roll_{label}_std"] = round_half_even(deviation, 4)
     out = out.withColumns(stats)
     return out.select(*df.columns, *stats.keys())
 

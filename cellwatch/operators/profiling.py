@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -333,10 +333,10 @@ def alarm_temporal_counts(alarms: DataFrame) -> DataFrame:
     )
 
 
-def alarm_type_site_counts(alarms: DataFrame, types: list[str]) -> DataFrame:
+def alarm_type_site_counts(alarms: DataFrame, types: Column) -> DataFrame:
     """Alarm count for every (type, site) pair of the distinct non-null values, zero-filled.
 
-    ``types`` is the bounded list of distinct alarm types; each distinct site
+    ``types`` is the array of distinct alarm types; each distinct site
     is expanded over it with a generator and the observed counts are joined on.
     """
     counts = (
@@ -345,9 +345,7 @@ def alarm_type_site_counts(alarms: DataFrame, types: list[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     sites = alarms.filter(F.col(SITE).isNotNull()).select(SITE).distinct()
-    if not types:
-        return counts.limit(0)
-    cells = sites.select(F.explode(F.array(*[F.lit(t) for t in types])).alias("alarm_type"), SITE)
+    cells = sites.withColumn("_types", types).select(F.explode("_types").alias("alarm_type"), SITE)
     return cells.join(counts, on=["alarm_type", SITE], how="left").select(
         "alarm_type", SITE, F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )

@@ -40,7 +40,7 @@ def run_analysis(kpi: DataFrame, alarms: DataFrame, rules: Rules, settings: Sett
 
 def run_profiling(kpi_clean: DataFrame, alarm_clean: DataFrame, rules: Rules, settings: Settings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
     """Profiles of the loaded (parsed, not yet cleaned) KPI samples and alarm log."""
-    types = correlation.alarm_type_list(alarm_clean, settings)
+    types = correlation.alarm_type_array(alarm_clean).scalar()
     return {
         "kpi_overview": profiling.kpi_overview(kpi_clean),
         "alarm_overview": profiling.alarm_overview(alarm_clean),

@@ -471,7 +471,7 @@ def alarm_temporal_counts(spark, folder):
 
 def alarm_type_site_counts(spark, folder):
     d = _data(spark, folder)
-    return prof.alarm_type_site_counts(d.alarm_clean, corr.alarm_type_list(d.alarm_clean, d.settings))
+    return prof.alarm_type_site_counts(d.alarm_clean, corr.alarm_type_array(d.alarm_clean).scalar())
 
 
 # Pipelines

@@ -33,13 +33,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables there to cut long lineages; the folder must be
     visible to every executor, so a machine-local default is never invented here.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext._jsc.sc().getCheckpointDir()
-        folder = folder.get() if folder.isDefined() else None
+    context = spark.sparkContext
+    in_use = context._jsc.sc().getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (in_use.get() if in_use.isDefined() else None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(folder)
+    # Spark opens a new subfolder each time the folder is set, so it is set once.
+    if not in_use.isDefined():
+        context.setCheckpointDir(folder)
     return folder
 
 
