@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.llm.storage import Scratch
 from cellwatch.llm.words import words
 
 # Labelled texts used for training at most, chosen by hash.
@@ -199,13 +200,16 @@ def train(texts: DataFrame) -> ToxicityModel | None:
     letters = F.translate(F.lower("text"), "".join(STAND_INS), "".join(STAND_INS.values()))
     found = F.array_distinct(F.transform(words(letters), lambda w: F.regexp_replace(w, "[^a-z]", "")))
     counted = texts.select("toxic", F.explode(found).alias("word")).where("length(word) >= 3")
+    scratch = Scratch()
     counted = counted.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    counted = scratch.store(counted, "word-counts")
     totals = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic_texts, clean_texts = (max(1, x or 0) for x in totals)
     share = F.col("t") / toxic_texts
     toxic = (share >= MIN_SHARE) & (F.col("t") >= MIN_TEXTS) & (share >= MIN_LIFT * (F.col("c") + 1) / clean_texts)
     bad = counted.where(toxic).orderBy(F.desc("t"), "word").limit(MAX_TOXIC_WORDS).select("word").toPandas()["word"]
     good = counted.where(~toxic).orderBy(F.desc("c"), "word").limit(CLEAN_WORDS).select("word").toPandas()["word"]
+    scratch.drop()
     return fit_words(list(bad), list(good))
 
 
