@@ -76,13 +76,6 @@ def ceil_minutes(ts: str | Column, minutes: int) -> Column:
     return from_epoch_micros(F.when(r == 0, m).otherwise(m - r + step))
 
 
-def slot_index(ts: str | Column, minutes: int) -> Column:
-    """Index of the clock-aligned ``minutes`` slot holding ``ts`` (floor division)."""
-    m = epoch_micros(ts)
-    step = F.lit(int(minutes) * MICROS_PER_MINUTE)
-    return (m - F.pmod(m, step)) / step
-
-
 def bucket_of(ts: str | Column, minutes: int) -> Column:
     """Integer clock-aligned bucket number of ``ts`` for buckets ``minutes`` wide."""
     m = epoch_micros(ts)
@@ -127,17 +120,6 @@ def pct(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
 
 
-def slugify(c: str | Column) -> Column:
-    """Lower case, with space, ``/`` and ``-`` turned into ``_``."""
-    return F.translate(F.lower(col_of(c)), " /-", "___")
-
-
-def python_float_text(c: str | Column) -> Column:
-    """Text of a double the way Python prints a float (``12.0``, ``-3.5``, ``nan``)."""
-    x = col_of(c)
-    return F.when(x.isNull(), F.lit("nan")).otherwise(x.cast("string"))
-
-
 def counts_as_text(pairs: Column) -> Column:
     """Render an array of ``struct(key, n)`` as ``{'key': n, ...}``, largest count first.
 

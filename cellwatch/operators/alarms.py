@@ -10,8 +10,6 @@ Closing sees the flapping repeats; the gaps and per-site means do not.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,21 +24,10 @@ from cellwatch.functions.expressions import (
     round_half_even,
 )
 from cellwatch.operators.ordering import with_previous_time
-from cellwatch.sources.tables import REQUIRED_ALARM_COLUMNS
-
-log = logging.getLogger(__name__)
 
 SITE = "network_element_id"
 
 
-def validate_alarm_columns(df: DataFrame) -> DataFrame:
-    """Log required columns that are missing; the table passes through unchanged."""
-    missing = [c for c in REQUIRED_ALARM_COLUMNS if c not in df.columns]
-    if missing:
-        log.warning("alarm log is missing required columns: %s", ", ".join(missing))
-    return df
-
-
 def clean_alarm_timestamps(raw: DataFrame) -> DataFrame:
     """Parse raise and clear times as wall-clock time; drop rows whose raise time does not parse.
 
@@ -211,15 +198,6 @@ PROCESSED_ALARM_COLUMNS = ALARM_COLUMNS + (
 )
 
 
-def preprocess_alarms(raw: DataFrame, rules: Rules, settings: Settings = DEFAULT_SETTINGS, end_time=None) -> DataFrame:
-    """Raw alarm log to the processed alarm table (24 columns)."""
-    closed = close_active_alarms(clean_alarm_timestamps(validate_alarm_columns(raw)), end_time)
-    kept = dedupe_flapping(closed, settings)
-    enriched = classify_alarms(alarm_time_features(kept, settings), rules)
-    with_gap = inter_alarm_gap(enriched, settings)
-    return site_reliability(with_gap, settings).select(*PROCESSED_ALARM_COLUMNS)
-
-
 def active_alarms(clean: DataFrame) -> DataFrame:
     """Alarms whose status is exactly ``Active``, repeats kept."""
     return clean.filter(F.col("status") == F.lit("Active")).select("alarm_id", SITE, "alarm_type")

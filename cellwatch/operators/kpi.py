@@ -316,15 +316,6 @@ def derive_kpi_features(filled: DataFrame, rules: Rules, settings: Settings = DE
     return health_score(changed, rules)
 
 
-def preprocess_kpi(raw: DataFrame, rules: Rules, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Raw KPI samples to the processed KPI table."""
-    grid = regular_grid(clean_kpi_timestamps(raw), settings)
-    return derive_kpi_features(impute(grid, settings.missing_strategy, settings), rules, settings)
-
-
-PROCESSED_KPI_BASE = KPI_COLUMNS
-
-
 # Reference statements (DuckDB) of the KPI cleaning chain, used to test the jobs.
 # ``kpi_chain_sql()`` defines common table expressions: kpi_clean, kpi_grid,
 # kpi_filled (forward fill), cat (one row of catalogue values per metric) and

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from cellwatch.config import ALARM_COLUMNS, KPI_COLUMNS, METRICS
 from cellwatch.functions.catalog import Rules, category_of, generic_breach
 from cellwatch.functions.expressions import floor_minutes, pct, round_half_even
-from cellwatch.functions.frames import combine_rows
+from cellwatch.functions.frames import combine_rows, with_metric_row
 from cellwatch.operators.stats import box_stats, exact_quantiles
 
 SITE = "network_element_id"
@@ -186,7 +186,7 @@ def kpi_histogram(kpi: DataFrame, metrics=METRICS, n_bins: int = 60) -> DataFram
     def edge(i):
         return F.when(i >= n_bins, hi).otherwise(lo + i.cast("double") * width)
 
-    placed = vals.join(bounds, on="metric", how="inner")
+    placed = with_metric_row(vals, bounds)
     b = F.least(F.floor((x - lo) / (hi - lo) * F.lit(float(n_bins))), F.lit(n_bins - 1)).cast("int")
     placed = placed.withColumn("_b", F.when(hi == lo, F.lit(0)).otherwise(b))
     placed = placed.withColumn("_b", F.when((hi > lo) & (x < edge(F.col("_b"))), F.col("_b") - 1).otherwise(F.col("_b")))
@@ -234,14 +234,14 @@ def kpi_density(kpi: DataFrame, metrics=METRICS, points: int = KDE_POINTS) -> Da
     )
     params = params.filter(F.col("k") >= 2).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     pairs = vals.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("c"))
-    work = pairs.join(params.select("metric", "a", "b", "h"), on="metric", how="inner")
+    work = with_metric_row(pairs, params.select("metric", "a", "b", "h"))
 
     out_schema = T.StructType(
         [T.StructField("metric", T.StringType()), T.StructField("point", T.IntegerType()), T.StructField("part", T.DoubleType())]
     )
 
     def partial_sums(batches):
-        idx = np.arange(points)
+        sums = {}
         for pdf in batches:
             for metric, g in pdf.groupby("metric"):
                 a, b, h = float(g["a"].iloc[0]), float(g["b"].iloc[0]), float(g["h"].iloc[0])
@@ -249,11 +249,12 @@ def kpi_density(kpi: DataFrame, metrics=METRICS, points: int = KDE_POINTS) -> Da
                 grid = np.linspace(a - span / 2.0, b + span / 2.0, points)
                 v = g["value"].to_numpy(dtype=float)
                 c = g["c"].to_numpy(dtype=float)
-                acc = np.zeros(points)
+                acc = sums.setdefault(metric, np.zeros(points))
                 for lo in range(0, len(v), 2048):
                     z = (grid[None, :] - v[lo : lo + 2048, None]) / h
                     acc += (c[lo : lo + 2048, None] * np.exp(-0.5 * z * z)).sum(axis=0)
-                yield pd.DataFrame({"metric": metric, "point": idx.astype("int32"), "part": acc})
+        for metric, acc in sums.items():
+            yield pd.DataFrame({"metric": metric, "point": np.arange(points, dtype="int32"), "part": acc})
 
     parts = work.mapInPandas(partial_sums, schema=out_schema)
     summed = parts.groupBy("metric", "point").agg(F.sum("part").alias("_sum"))

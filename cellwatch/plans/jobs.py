@@ -27,6 +27,7 @@ from cellwatch.plans import analysis, preprocess
 from cellwatch.plans.context import NetworkData
 from cellwatch.session import run_folder
 from cellwatch.sources.reports import read_reports
+from cellwatch.sources.tables import REQUIRED_ALARM_COLUMNS, conform_columns, table_path
 
 SITE = "network_element_id"
 
@@ -94,8 +95,10 @@ def active_alarms(spark, folder):
 
 
 def alarm_preprocess(spark, folder):
-    """The processed alarm table, stored (overwriting) and read back."""
+    """The processed alarm table, stored and read back; columns that the log lacks are logged."""
     d = _data(spark, folder)
+    # The declared schema fills absent columns with nulls, so the file's own schema is asked.
+    conform_columns(spark.read.parquet(table_path(folder, "alarm_log")), None, REQUIRED_ALARM_COLUMNS, "alarm_log")
     path = run_folder(spark, "alarm_preprocess") + "/alarms"
     preprocess.write_processed(d.alarms, path)
     return spark.read.parquet(path)

@@ -10,12 +10,13 @@ them exactly as they read Parquet exports.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.sources.tables import SCHEMAS
+from cellwatch.sources.tables import SCHEMAS, conform_columns
 
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -82,13 +83,16 @@ def read_jdbc_table(
     end: str | datetime | None = None,
     slices: int = 1,
     properties: dict | None = None,
-    time_column: str = "timestamp",
+    column_map: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
-    """One raw table (``name`` is ``kpi_samples`` or ``alarm_log``) read in parallel time slices."""
+    """One raw table (``name`` is ``kpi_samples`` or ``alarm_log``) read in parallel time slices.
+
+    ``column_map`` maps canonical column names to those of the database.
+    """
     props = {"fetchsize": "10000", **(properties or {})}
-    predicates = time_slice_predicates(time_column, start, end, slices)
+    predicates = time_slice_predicates((column_map or {}).get("timestamp") or "timestamp", start, end, slices)
     df = spark.read.jdbc(url=url, table=table, predicates=predicates, properties=props)
-    return conform_raw(df, name)
+    return conform_raw(conform_columns(df, column_map, table=name), name)
 
 
 def read_network_tables(

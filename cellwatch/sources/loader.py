@@ -10,18 +10,20 @@ the cleaners.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellwatch.functions.expressions import parse_wallclock
 from cellwatch.sources import jdbc
 from cellwatch.sources.tables import (
     REQUIRED_ALARM_COLUMNS,
-    SCHEMAS,
     conform_columns,
     filter_window,
     prefilter_text_window,
+    read_csv_text,
+    window_bounds,
+    with_declared_types,
 )
 
 KINDS = ("parquet", "csv", "sql")
@@ -51,22 +53,23 @@ def load_source(
     if kind not in KINDS:
         raise ValueError(f"unknown source kind {kind!r}; use one of {', '.join(KINDS)}")
     if kind == "sql":
-        return jdbc.read_jdbc_table(
-            spark, location, jdbc_table or name, name, start, end, jdbc_slices, jdbc_properties
+        # The database compares whole seconds and leaves out its end; the exact bound follows below.
+        first, last = window_bounds(start, end)
+        typed = jdbc.read_jdbc_table(
+            spark,
+            location,
+            jdbc_table or name,
+            name,
+            first,
+            last and last + timedelta(seconds=1),
+            jdbc_slices,
+            jdbc_properties,
+            column_map=column_map,
         )
-    reader = spark.read.option("header", True)
-    if kind == "csv":
-        raw = reader.option("escape", '"').option("multiLine", True).csv(location)
     else:
-        raw = reader.parquet(location)
-    required = REQUIRED_ALARM_COLUMNS if name == "alarm_log" else ("timestamp", "network_element_id")
-    renamed = conform_columns(raw, column_map, required, name)
-    typed = renamed.select(
-        *[
-            (F.col(f.name).cast(f.dataType) if f.name in renamed.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in SCHEMAS[name].fields
-        ]
-    )
+        raw = read_csv_text(spark, location, name) if kind == "csv" else spark.read.parquet(location)
+        required = REQUIRED_ALARM_COLUMNS if name == "alarm_log" else ("timestamp", "network_element_id")
+        typed = with_declared_types(conform_columns(raw, column_map, required, name), name)
     windowed = prefilter_text_window(typed, start, end)
     if start is None and end is None:
         return windowed

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwatch.config import ALARM_COLUMNS, KPI_COLUMNS, METRICS
+from cellwatch.config import METRICS
 
 log = logging.getLogger(__name__)
 
@@ -88,27 +88,39 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one of the four input tables from ``folder/name.fmt`` with its declared schema."""
-    schema = SCHEMAS[name]
-    reader = spark.read.schema(schema)
+    path = table_path(folder, name, fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-    return reader.format(fmt).load(table_path(folder, name, fmt))
+        return with_declared_types(read_csv_text(spark, path, name), name)
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+
+
+def read_csv_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A CSV file with a header, every column as text under its header name.
+
+    Only alarm descriptions may hold line breaks; the other tables are read
+    line by line, so Spark can split a large file.
+    """
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", name == "alarm_log").csv(path)
+
+
+def with_declared_types(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table ``name``, found by name; absent columns and unreadable values are null."""
+    return df.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in SCHEMAS[name].fields
+        ]
+    )
 
 
 def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     """KPI samples from a CSV file with a header; times stay text for the cleaner."""
-    return spark.read.schema(KPI_RAW_SCHEMA).option("header", True).csv(path)
+    return with_declared_types(read_csv_text(spark, path, "kpi_samples"), "kpi_samples")
 
 
 def read_alarm_csv(spark: SparkSession, path: str) -> DataFrame:
     """Alarm log from a CSV file with a header; quoted fields may hold commas and line breaks."""
-    return (
-        spark.read.schema(ALARM_RAW_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
+    return with_declared_types(read_csv_text(spark, path, "alarm_log"), "alarm_log")
 
 
 def conform_columns(
@@ -158,6 +170,11 @@ def _bound(value: str | datetime | None, is_end: bool) -> tuple[datetime | None,
     return datetime.fromisoformat(text), True
 
 
+def window_bounds(start=None, end=None) -> tuple[datetime | None, datetime | None]:
+    """First and last instant of a window; an end date gives the midnight after it."""
+    return _bound(start, is_end=False)[0], _bound(end, is_end=True)[0]
+
+
 def filter_window(df: DataFrame, start=None, end=None, ts_col: str = "timestamp") -> DataFrame:
     """Keep rows with ``start <= ts <= end`` on a parsed ``timestamp_ntz`` column."""
     lo, _ = _bound(start, is_end=False)
@@ -197,7 +214,3 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-
-
-KPI_COLUMN_ORDER = KPI_COLUMNS
-ALARM_COLUMN_ORDER = ALARM_COLUMNS
