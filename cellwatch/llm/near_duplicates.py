@@ -177,9 +177,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     pairs = shared.join(centres, "band").where("node <> centre")
     pairs = pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     links = _verified(pairs, sketches, rows, scratch)
-    more = _across(shared.select("band", "node"), sketches, components(links), scratch)
-    more = _verified(scratch.store(more, "across"), sketches, rows, scratch)
-    labels = components(links.union(more))
+    labels = components(links)
+    across = scratch.store(_across(shared.select("band", "node"), sketches, labels, scratch), "across")
+    if not across.isEmpty():
+        # Each component found so far is a star, which stands for all its links.
+        stars = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        labels = components(stars.union(_verified(across, sketches, rows, scratch)))
     copied = sketches.where("copies > 1").select("node", F.col("node").alias("component"))
     labels = labels.union(copied.join(labels, "node", "left_anti"))
     classes = stored(signed.join(labels, "node", "left").select("row_key", "doc_id", "n_shingles", "component"), "classes")
