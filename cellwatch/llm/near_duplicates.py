@@ -11,8 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,8 @@ BAND = 4
 SIMILARITY_PERCENT = 75
 # Pairs estimated below this, six standard deviations under the limit, are not verified.
 LEAST_ESTIMATE = 0.52
-# Rows compared with each other in one group.
-BLOCK = 512
+# Shingles that a task holds at once while it compares documents.
+BLOCK_SHINGLES = 1 << 18
 
 _STARTS = np.arange(BUCKETS, dtype=U64) << U64(REST_BITS)
 # Where an empty bucket looks for a register to borrow: itself first, then an order of its own.
@@ -76,16 +76,35 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         )
 
 
-def _band_keys(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    bands = BUCKETS // BAND
-    numbers = np.arange(bands, dtype=U64) << U64(58)
+def _sketch_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, BUCKETS)
+
+
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """The key of each band of each sketch; bands of different places never share one."""
+    numbers = np.arange(BUCKETS // BAND, dtype=U64) << U64(58)
+    return mix(mix(sketches.view("<u8")) ^ numbers).view(np.int64)
+
+
+def _bands(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            rows = np.frombuffer(b"".join(batch["registers"].to_pylist()), "<u8").reshape(-1, bands)
-            keys = mix(mix(rows) ^ numbers)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch["node"].to_numpy(), bands)), pa.array(keys.ravel().view(np.int64))], ["node", "band"]
-            )
+            keys = band_keys(_sketch_rows(batch["registers"]))
+            carried = [pa.array(np.repeat(batch[c].to_numpy(), keys.shape[1])) for c in ("node", "n_shingles")]
+            yield pa.RecordBatch.from_arrays([*carried, pa.array(keys.ravel())], ["node", "n_shingles", "band"])
+
+
+def _full_sets(nodes: DataFrame, sketches: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """The whole shingle sets of some nodes (column node), sorted as unsigned numbers."""
+    rows = scratch.store(sketches.join(nodes.distinct(), "node", "left_semi").select("row_key", "node"), "wanted-sets")
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"])], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["node"], found], ["node", "shingles"])
+
+    texts = documents.join(sent_if_small(rows), "row_key").select("node", "text")
+    return scratch.store(texts.mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
@@ -94,22 +113,14 @@ def _verified(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, scrat
 
     def likely(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[f"registers_{s}"].to_pylist()), np.uint16).reshape(-1, BUCKETS) for s in "ab")
+            a, b = (_sketch_rows(batch[f"registers_{s}"]) for s in "ab")
             yield batch.select(["a", "b"]).filter(pa.array(estimate_similarity(a, b) >= LEAST_ESTIMATE))
 
     known = pairs.join(named(sketches, "a", "registers"), "a").join(named(sketches, "b", "registers"), "b")
     likely_pairs = scratch.store(known.mapInArrow(likely, "a long, b long"), "likely-pairs")
 
-    wanted = likely_pairs.select(F.col("a").alias("node")).union(likely_pairs.select("b")).distinct()
-    rows = scratch.store(sketches.join(wanted, "node", "left_semi").select("row_key", "node"), "wanted-sets")
-
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"])], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["node"], found], ["node", "shingles"])
-
-    texts = documents.join(sent_if_small(rows), "row_key").select("node", "text")
-    full = scratch.store(texts.mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
+    wanted = likely_pairs.select(F.col("a").alias("node")).union(likely_pairs.select("b"))
+    full = _full_sets(wanted, sketches, documents, scratch)
     both = likely_pairs.join(named(full, "a", "shingles"), "a").join(named(full, "b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
@@ -119,34 +130,91 @@ def _verified(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, scrat
     return scratch.store(close.select("a", "b"), "links")
 
 
-def _across(bands: DataFrame, sketches: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    """Likely pairs that share a band but not a component.
-
-    In a band's group most nodes belong to one component. They are dealt to blocks
-    of bounded size; the others visit every block. So each pair of different
-    components meets once or twice, and no group is ever in one place.
+class _Block:
+    """Nodes of one band that stay in place while others visit them."""
+
+    def __init__(self, band: int, rows: list[pa.RecordBatch]):
+        held = pa.Table.from_batches(rows).combine_chunks()
+        self.nodes, self.groups = held["node"].to_numpy(), held["component"].to_numpy().copy()
+        self.visits_too = held["visits_too"].to_numpy()
+        self.sketches = _sketch_rows(held["registers"])
+        self.shingles = np.concatenate([c.flatten().to_numpy() for c in held["shingles"].chunks]).view(U64)
+        self.sizes = pc.list_value_length(held["shingles"]).to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.number = int((band_keys(self.sketches[:1])[0] == band).argmax())
+        self.joined: dict[int, int] = {}
+
+    def links_of(self, node: int, component: int, sketch: np.ndarray, shingles: np.ndarray) -> list[int]:
+        """Nodes similar to a visitor, one for every component that this joins to the visitor's."""
+        group = self.joined.get(component, component)
+        # Two visitors meet twice, and two nodes may share several bands: one meeting is enough.
+        new = (self.groups != group) & (~self.visits_too | (self.nodes < node))
+        earlier = slice(0, self.number)
+        new &= ~(self.sketches.view("<u8")[:, earlier] == sketch.view("<u8")[earlier]).any(axis=1)
+        at = np.flatnonzero(new)
+        at = at[estimate_similarity(self.sketches[at], sketch) >= LEAST_ESTIMATE]
+        if not len(at):
+            return []
+        sizes = self.sizes[at]
+        first = np.cumsum(sizes) - sizes
+        values = self.shingles[np.arange(sizes.sum()) + np.repeat(self.starts[at] - first, sizes)]
+        found = shingles[np.minimum(np.searchsorted(shingles, values), len(shingles) - 1)] == values
+        common = np.add.reduceat(found.astype(np.int64), first)
+        out = []
+        for k in at[100 * common >= SIMILARITY_PERCENT * (sizes + len(shingles) - common)]:
+            old = int(self.groups[k])
+            if old != group:
+                out.append(int(self.nodes[k]))
+                self.groups[self.groups == old] = group
+                self.joined = {c: group if g == old else g for c, g in self.joined.items()} | {old: group}
+        return out
+
+
+def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    """Links found in each block; rows come sorted by band and block, those that stay before the visitors."""
+    place, staying, block = None, [], None
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("band", "block", "visitor")], axis=1)
+        edges = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else []
+        links = []
+        for start, end in zip(edges, [*edges[1:], len(keys)], strict=False):
+            band, number, visitor = keys[start].tolist()
+            if place != (band, number):
+                place, staying, block = (band, number), [], None
+            rows = batch.slice(start, end - start)
+            if not visitor:
+                staying.append(rows)
+            elif staying:
+                block = block or _Block(band, staying)
+                visitors = zip(rows["node"].to_pylist(), rows["component"].to_pylist(), _sketch_rows(rows["registers"]), rows["shingles"], strict=True)
+                for node, component, sketch, shingles in visitors:
+                    found = block.links_of(node, component, sketch, shingles.values.to_numpy().view(U64))
+                    links += [(node, other) for other in found]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _links_across(bands: DataFrame, sketches: DataFrame, labels: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links (a, b) between nodes that share a band but not a component, as many as it takes to join the components.
+
+    In a band most nodes belong to one component. All are dealt to blocks of
+    bounded size, and those of other components visit every block, one by one. So
+    any two components meet, with full shingle sets, and no band is ever in one place.
     """
     own = F.coalesce("component", "node").alias("component")
-    placed = scratch.store(bands.join(labels, "node", "left").select("band", "node", own), "placed")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"), F.count("*").alias("n"))
-    mixed = mixed.where("main <> other").select("band", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = placed.join(mixed, "band").withColumn("home", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    visits = F.when(F.col("component") == F.col("main"), F.array("home")).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = rows.select("band", "node", "component", "home", (F.col("component") != F.col("main")).alias("guest"), F.explode(visits).alias("block"))
-    dealt = dealt.join(sketches.select("node", "registers"), "node")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        at_home = group[group["home"] == group["block"]]
-        held = np.frombuffer(b"".join(at_home["registers"]), np.uint16).reshape(-1, BUCKETS)
-        nodes, parts = at_home["node"].to_numpy(), at_home["component"].to_numpy()
-        out = []
-        for guest in group[group["guest"]].itertuples(index=False):
-            near = estimate_similarity(held, np.frombuffer(guest.registers, np.uint16)) >= LEAST_ESTIMATE
-            out.append(pd.DataFrame({"a": guest.node, "b": nodes[near & (parts != guest.component)]}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
-
-    pairs = dealt.groupBy("band", "block").applyInPandas(compare, "a long, b long")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    placed = scratch.store(bands.join(labels, "node", "left").select("band", "node", "n_shingles", own), "placed")
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"), blocks)
+    rows = placed.join(mixed.where("main <> other").drop("other"), "band").withColumn("visits_too", F.col("component") != F.col("main"))
+    stay = F.array(F.struct(F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), F.lit(False).alias("visitor")))
+    visits = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("visitor")))
+    places = F.when(F.col("visits_too"), F.concat(stay, visits)).otherwise(stay)
+    dealt = scratch.store(rows.select("band", "node", "component", "visits_too", F.inline(places)), "dealt")
+    sets = _full_sets(dealt.select("node"), sketches, documents, scratch).join(sketches.select("node", "registers"), "node")
+    # The rows are few but costly, so they are spread over all partitions whatever their size.
+    partitions = int(bands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = dealt.join(sets, "node").repartition(partitions, "band", "block").sortWithinPartitions("band", "block", "visitor")
+    return scratch.store(sorted_rows.mapInArrow(_meetings, "a long, b long"), "links-across")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -162,11 +230,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     scratch = Scratch()
     signed = scratch.store(rows.mapInArrow(_signatures, kind), "signatures")
     signed = signed.withColumn("node", F.xxhash64("node", "check", "n_shingles"))
-    first = F.min_by(F.struct("row_key", "registers"), "row_key").alias("first")
+    first = F.min_by(F.struct("row_key", "n_shingles", "registers"), "row_key").alias("first")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(first, F.count("*").alias("copies"))
     sketches = scratch.store(nodes.select("node", "copies", "first.*"), "sketches")
 
-    bands = sketches.select("node", "registers").mapInArrow(_band_keys, "node long, band long")
+    bands = sketches.select("node", "n_shingles", "registers").mapInArrow(_bands, "node long, n_shingles long, band long")
     sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = scratch.store(bands.join(sizes, "band"), "bands")
     # The text that others were copied from agrees with most of them in most bands. As the
@@ -178,11 +246,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     pairs = pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     links = _verified(pairs, sketches, rows, scratch)
     labels = components(links)
-    across = scratch.store(_across(shared.select("band", "node"), sketches, labels, scratch), "across")
+    across = _links_across(shared, sketches, labels, rows, scratch)
     if not across.isEmpty():
         # Each component found so far is a star, which stands for all its links.
         stars = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        labels = components(stars.union(_verified(across, sketches, rows, scratch)))
+        labels = components(stars.union(across))
     copied = sketches.where("copies > 1").select("node", F.col("node").alias("component"))
     labels = labels.union(copied.join(labels, "node", "left_anti"))
     classes = stored(signed.join(labels, "node", "left").select("row_key", "doc_id", "n_shingles", "component"), "classes")
