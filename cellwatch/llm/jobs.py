@@ -82,7 +82,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     labelled = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.train(documents.join(labelled, "doc_id").select("text", "toxic"))
+    model = toxicity.train(documents, labelled)
     scored = toxicity.score_documents(documents, model)
     predicted = F.when(F.col("score") >= 0.7, 1).otherwise(0)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -9,6 +9,7 @@ its worst word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from cellwatch.llm.storage import Scratch
 from cellwatch.llm.words import words
 
-# Labelled texts used for training at most, chosen by hash.
+# Labelled documents used for training, about: of more, so many are chosen by the hash of their id.
 MAX_TRAINING_TEXTS = 50_000
 # Words taken over from the labelled texts at most: toxic ones, and the most frequent others.
 MAX_TOXIC_WORDS = 64
@@ -35,6 +36,8 @@ ORDER = 3
 DECAY = 0.8
 WIDTH = 24
 SLOPE = 4.0
+# Words whose value a task remembers; others are computed again when they return.
+REMEMBERED = 1 << 17
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Signs written in place of letters.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
@@ -187,20 +190,23 @@ def fit_words(toxic: list[str], clean: list[str]) -> ToxicityModel | None:
     return ToxicityModel(tuple(landmarks), (root @ weights[:-1]).astype(np.float32), float(weights[-1]), needed)
 
 
-def train(texts: DataFrame) -> ToxicityModel | None:
-    """Learn toxic words from labelled texts (columns text and toxic) and train on them.
+def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn toxic words from labelled documents and train on them.
 
-    Copies of a text count once. At most ``MAX_TRAINING_TEXTS`` texts are used.
+    ``documents`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1). About
+    ``MAX_TRAINING_TEXTS`` documents are used at most. Copies of a text count once,
+    as toxic if any label says so.
     """
-    texts = texts.where("text is not null and toxic is not null").dropDuplicates(["text"])
-    count = texts.count()
-    if count > MAX_TRAINING_TEXTS:
-        share = int(MAX_TRAINING_TEXTS / count * 2**20)
-        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**20)) < share)
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = int(MAX_TRAINING_TEXTS / max(1, labels.count()) * 2**20)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < share)
     letters = F.translate(F.lower("text"), "".join(STAND_INS), "".join(STAND_INS.values()))
     found = F.array_distinct(F.transform(words(letters), lambda w: F.regexp_replace(w, "[^a-z]", "")))
-    counted = texts.select("toxic", F.explode(found).alias("word")).where("length(word) >= 3")
+    # The chosen labels are few whatever the input, so they go to the texts and not the other way round.
+    texts = documents.where("text is not null").join(F.broadcast(chosen), "doc_id").select("toxic", F.xxhash64("text").alias("copy"), found.alias("words"))
     scratch = Scratch()
+    texts = scratch.store(texts.groupBy("copy").agg(F.max("toxic").alias("toxic"), F.first("words").alias("words")), "labelled-words")
+    counted = texts.select("toxic", F.explode("words").alias("word")).where("length(word) >= 3")
     counted = counted.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     counted = scratch.store(counted, "word-counts")
     totals = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
@@ -221,18 +227,26 @@ def score_documents(documents: DataFrame, model: ToxicityModel | None) -> DataFr
     carried = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = carried.value
-        worst = np.full(len(texts), -1.0)
-        # A few texts at a time, so that the words of long ones stay within memory.
-        for at in range(0, len(texts) if model else 0, 2000):
-            split = pc.utf8_split_whitespace(texts.slice(at, 2000).fill_null("").cast(pa.large_string()))
-            known = split.flatten().dictionary_encode()
-            values = np.append(model.decide(known.dictionary), -1.0)[known.indices.to_numpy()]
-            ends = split.offsets.to_numpy() - split.offsets[0].as_py()
-            if len(values):
-                full = np.flatnonzero(np.diff(ends))
-                worst[at + full] = np.maximum.reduceat(values, ends[:-1][full])
-        return pa.array(1 / (1 + np.exp(-SLOPE * worst)), pa.float64())
+        seen, known = pa.array([], pa.large_string()), np.zeros(0, np.float32)
+        for texts in batches:
+            worst = np.full(len(texts), -1.0)
+            # A few texts at a time, so that the words of long ones stay within memory.
+            for at in range(0, len(texts) if model else 0, 2000):
+                split = pc.utf8_split_whitespace(texts.slice(at, 2000).fill_null("").cast(pa.large_string()))
+                found = split.flatten().dictionary_encode()
+                place = pc.index_in(found.dictionary, seen).fill_null(-1).to_numpy()
+                new = found.dictionary.filter(pa.array(place < 0))
+                values = np.append(known, -1.0)[place]
+                values[place < 0] = fresh = model.decide(new)
+                if len(seen) < REMEMBERED:
+                    seen, known = pa.concat_arrays([seen, new]), np.append(known, fresh)
+                values = values[found.indices.to_numpy()]
+                ends = split.offsets.to_numpy() - split.offsets[0].as_py()
+                if len(values):
+                    full = np.flatnonzero(np.diff(ends))
+                    worst[at + full] = np.maximum.reduceat(values, ends[:-1][full])
+            yield pa.array(1 / (1 + np.exp(-SLOPE * worst)), pa.float64())
 
     return documents.withColumn("score", score("text"))

@@ -168,7 +168,7 @@ def test_toxic_texts_are_told_apart(spark):
     clean = [(k, prose(k, 60), 0) for k in range(80)]
     bad = [(k, f"{prose(k, 30)} {insults[k % 2]} {prose(k + 500, 30)}", 1) for k in range(100, 130)]
     labelled = spark.createDataFrame(clean + bad, "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled)
+    model = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
     new = [(1, "sun ves grumble-fot lo"), (2, "mi wexxlick"), (3, prose(900, 200)), (4, ""), (5, None)]
     scored = toxicity.score_documents(spark.createDataFrame(new, "doc_id long, text string"), model)
     assert {r.doc_id for r in scored.collect() if r.score >= 0.7} == {1, 2}
