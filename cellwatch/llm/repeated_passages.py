@@ -107,6 +107,13 @@ def _each(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted array ``known``, without sorting that again."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 class Piece:
     """A few documents as one byte string, cut into runs of windows with the same smallest hash."""
 
@@ -212,7 +219,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         parts = [np.frombuffer(h, np.uint64) for h in group["hashes"]]
         found = np.sort(np.concatenate(parts))
         twice = np.unique(found[1:][found[1:] == found[:-1]])
-        return pd.DataFrame({"piece": group["piece"], "shared": [p[np.isin(p, twice)].tobytes() for p in parts]})
+        return pd.DataFrame({"piece": group["piece"], "shared": [p[_among(p, twice)].tobytes() for p in parts]})
 
     kinds = "range long, piece long, hashes binary"
     shared = pieces.mapInArrow(hashes, kinds).groupBy("range").applyInPandas(met_twice, "piece long, shared binary")
