@@ -2,9 +2,10 @@
 
 A branch of a page is named by its block elements and their classes. Over all
 pages of a host, the contents seen at a branch tell how much it matters: menus,
-notices and footers repeat, articles don't. Branches whose contents have little
-entropy are removed, as are those that their element or class declares to be
-something other than the article.
+notices and footers repeat, articles don't. The text that stands directly in a
+branch and all that is below the branch are judged apart, and removed if their
+contents have little entropy. Branches that their element or class declares to be
+something other than the article are removed too.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
+# Where the name of a branch passes on from one above it.
+BELOW = re.compile(r"(?<=.)>", re.DOTALL)
 
 
 def _label(name: str, rest: str, in_article: bool) -> tuple[str, bool]:
@@ -90,11 +93,13 @@ def branches(page: str | None) -> Iterator[tuple[str, bool, str]]:
 def main_text(page: str | None, unimportant: Iterable[str] = ()) -> str:
     """The main text of a page; white space becomes one space, and so does the edge of a block.
 
-    ``unimportant`` names branches to remove with all that is below them. If the
-    page has an article or main element, what lies outside is not main text.
+    ``unimportant`` names branches whose own text is removed; with a ``>`` at its
+    end, a name stands for all that is below the branch. If the page has an article
+    or main element, what lies outside is not main text.
     """
-    removed = tuple(unimportant)
-    held = [(b, t) for b, wanted, t in branches(page) if wanted and not (removed and any(b == r or b.startswith(f"{r}>") for r in removed))]
+    removed = frozenset(unimportant)
+    below = tuple(r for r in removed if r.endswith(">"))
+    held = [(b, t) for b, wanted, t in branches(page) if wanted and not (t and (b in removed or b.startswith(below)))]
     inside = [(b, t) for b, t in held if not t or ">article" in b or ">main" in b]
     if any(t.strip() for _, t in inside):
         held = inside
@@ -102,10 +107,11 @@ def main_text(page: str | None, unimportant: Iterable[str] = ()) -> str:
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """Branches of each host's style tree whose contents repeat: columns host and removed (a list).
+    """What repeats in each host's style tree: columns host and removed (a list, as :func:`main_text` takes it).
 
     The entropy of a branch's contents over the pages that have it, as a share of
-    the entropy of all-different contents, is its importance.
+    the entropy of all-different contents, is its importance. What is below a branch
+    stays if any page has contents there that no other page has.
     """
 
     def contents(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -115,7 +121,8 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
                 by_branch: dict[str, list[str]] = {}
                 for branch, wanted, text in branches(page.as_py()):
                     if wanted and text.strip():
-                        by_branch.setdefault(branch, []).append(text.strip())
+                        for place in (branch, *(branch[: m.end()] for m in BELOW.finditer(branch))):
+                            by_branch.setdefault(place, []).append(text.strip())
                 hosts += [host] * len(by_branch)
                 names += by_branch
                 texts += [hash_text(" ".join(t)) for t in by_branch.values()]
@@ -125,9 +132,10 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
 
     seen = pages.select("host", "html").mapInArrow(contents, "host string, branch string, content long")
     counted = seen.groupBy("host", "branch", "content").agg(F.count("*").alias("c"))
-    summed = counted.groupBy("host", "branch").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("c")).alias("clogc"))
+    summed = counted.groupBy("host", "branch").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("c")).alias("clogc"), F.min("c").alias("rarest"))
     importance = 1 - F.col("clogc") / (F.col("n") * F.log("n"))
     low = summed.where((F.col("n") >= MIN_PAGES) & (importance < MIN_IMPORTANCE))
+    low = low.where(~F.endswith("branch", F.lit(">")) | (F.col("rarest") > 1))
     return low.groupBy("host").agg(F.sort_array(F.collect_set("branch")).alias("removed"))
 
 

@@ -71,6 +71,12 @@ def test_branches_that_repeat_on_a_site_are_removed(spark):
     assert texts == {k: f"Story {k}, told {k} times" for k in range(30)}
 
 
+def test_repeated_words_above_an_article_leave_it_in_place(spark):
+    page = "<body>Skip to content<div class='x1'>Follow us<p class='k{0}'>here</p></div><div class='x2'>All rights kept<p>Story {0}</p></div></body>".format
+    pages = spark.createDataFrame([(k, f"http://a.example/{k}", page(k)) for k in range(30)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {k: f"Story {k}" for k in range(30)}
+
+
 def test_pipeline_packs_what_it_keeps(spark, small):
     import corpus_pipeline
 
