@@ -111,26 +111,28 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
 
     The entropy of a branch's contents over the pages that have it, as a share of
     the entropy of all-different contents, is its importance. What is below a branch
-    stays if any page has contents there that no other page has.
+    stays if any page has contents there that no other page has. Pages of a host
+    with the same texts in the same branches count once: a copied page is no menu.
     """
 
     def contents(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            hosts, names, texts = [], [], []
+            hosts, copies, names, texts = [], [], [], []
             for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
                 by_branch: dict[str, list[str]] = {}
                 for branch, wanted, text in branches(page.as_py()):
                     if wanted and text.strip():
                         for place in (branch, *(branch[: m.end()] for m in BELOW.finditer(branch))):
                             by_branch.setdefault(place, []).append(text.strip())
+                found = [hash_text(" ".join(t)) for t in by_branch.values()]
                 hosts += [host] * len(by_branch)
+                copies += [hash_text(repr([*zip(by_branch, found, strict=True)]))] * len(by_branch)
                 names += by_branch
-                texts += [hash_text(" ".join(t)) for t in by_branch.values()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(names, pa.string()), pa.array(texts, pa.int64())], ["host", "branch", "content"]
-            )
+                texts += found
+            columns = [pa.array(hosts, pa.string()), pa.array(copies, pa.int64()), pa.array(names, pa.string()), pa.array(texts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "branch", "content"])
 
-    seen = pages.select("host", "html").mapInArrow(contents, "host string, branch string, content long")
+    seen = pages.select("host", "html").mapInArrow(contents, "host string, page long, branch string, content long").distinct()
     counted = seen.groupBy("host", "branch", "content").agg(F.count("*").alias("c"))
     summed = counted.groupBy("host", "branch").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("c")).alias("clogc"), F.min("c").alias("rarest"))
     importance = 1 - F.col("clogc") / (F.col("n") * F.log("n"))

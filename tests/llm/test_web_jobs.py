@@ -77,6 +77,13 @@ def test_repeated_words_above_an_article_leave_it_in_place(spark):
     assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {k: f"Story {k}" for k in range(30)}
 
 
+def test_copies_of_a_page_do_not_make_its_article_a_menu(spark):
+    page = "<body><div class='x1'>All rights kept</div><div class='x2'><p>{}</p></div></body>".format
+    told = ["Page not found" if k % 10 else f"Story {k}" for k in range(300)]
+    pages = spark.createDataFrame([(k, f"http://a.example/{k}", page(t)) for k, t in enumerate(told)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == dict(enumerate(told))
+
+
 def test_pipeline_packs_what_it_keeps(spark, small):
     import corpus_pipeline
 
