@@ -109,6 +109,29 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()) == [1, 4, 5]
 
 
+def test_benchmark_passages_are_found_whichever_quarter_of_the_words_changed(spark):
+    from itertools import combinations
+
+    for size in range(decontamination.LEAST_WORDS, decontamination.WINDOW + 1):
+        seeds = [sum(1 << at + k for k, c in enumerate(m) if c == "1") for m in decontamination.MASKS for at in range(size - len(m) + 1)]
+        changes = np.array([sum(1 << k for k in c) for c in combinations(range(size), size // 4)])
+        assert np.any([changes & s == 0 for s in seeds], axis=0).all()
+
+    items = {size: prose(size, size) for size in (10, 16, 20, 40)}
+    table = []
+    for size, item in items.items():
+        for every in (4, 5):
+            for start in range(every):
+                changed = ["new" if k % every == every - 1 else w for k, w in enumerate(item.split())]
+                table.append((len(table), f"{prose(70, 30 + start)} {' '.join(changed)} {prose(71, 30)}", size))
+    # All changes at one end: only the other end is like the item.
+    table.append((len(table), " ".join(items[40].split()[:15]) + " " + prose(72, 30), 40))
+    docs = spark.createDataFrame([r[:2] for r in table], "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench, "doc_id")
+    assert rows(found.select("doc_id", "item_id")) == sorted(((i, size) for i, _, size in table), key=str)
+
+
 def test_personal_data_is_found_and_removed():
     # Invented addresses and numbers.
     text = "a.b@mail.example.com at 10.0.0.255 or 10.0.0.256, +1 (212) 555-0100; 4111 1111 1111 1111, 4111 1111 1111 1112 x@y é@ü"
