@@ -24,13 +24,13 @@ IP_RUN, IP = re.compile(r"[0-9.]+"), re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD_RUN, CARD = re.compile(r"[0-9\x20-]+"), re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-# What follows a cue; the value to hide is group 1.
+# Cues in lower case and what follows them; the value to hide is group 1. The pattern says whether case matters.
 CUES = {
     "://": ("login", re.compile(r"://([^\s/@:]+:[^\s/@]+)@")),
-    "password": ("secret", re.compile(r"""password["']?\s{0,3}[=:]\s{0,3}["']?([^\s"']{6,})""")),
-    "token": ("secret", re.compile(r"""token["']?\s{0,3}[=:]\s{0,3}["']?([^\s"']{6,})""")),
-    "AKIA": ("account", re.compile(r"(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16})(?![A-Za-z0-9])")),
-    "IBAN": ("account", re.compile(r"IBAN:?\s?([A-Z]{2}[0-9]{2}(?:\s?[A-Z0-9]{1,4}){3,8})(?![A-Za-z0-9])")),
+    "password": ("secret", re.compile(r"""(?i:password)["']?\s{0,3}[=:]\s{0,3}["']?([^\s"']{6,})""")),
+    "token": ("secret", re.compile(r"""(?i:token)["']?\s{0,3}[=:]\s{0,3}["']?([^\s"']{6,})""")),
+    "akia": ("account", re.compile(r"(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16})(?![A-Za-z0-9])")),
+    "iban": ("account", re.compile(r"IBAN:?\s?([A-Z]{2}[0-9]{2}(?:\s?[A-Z0-9]{1,4}){3,8})(?![A-Za-z0-9])")),
 }
 
 
@@ -70,7 +70,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         return []
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in (*BASE_KINDS, "login", "secret", "account")}
     email_end = ip_end = card_end = 0
-    for last, mark in _anchors().iter(text):
+    # Bytes lower only A to Z, so every character keeps its place.
+    lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    for last, mark in _anchors().iter(lowered):
         if mark == "@":
             start = last
             while start > email_end and text[start - 1] in LOCAL_CHARS:
