@@ -224,8 +224,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], blocked: DataFrame) -> D
 
 
 def domains_with_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Registered domains (last three labels at most) in whose first label one of ``words`` occurs."""
+    """Domains named by one of ``words``: each starts at a label in which a word occurs, however many follow."""
     host, _ = url_parts(F.col("url"))
-    domain = F.regexp_extract(host, r"([^.]+\.[^.]+\.[^.]+|[^.]+\.[^.]+)$", 1)
-    found = pages.select(domain.alias("key")).distinct()
+    labels = F.split("host", r"\.", -1)
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    found = pages.select(host.alias("host")).distinct().select(F.explode(domains).alias("key")).distinct()
     return found.where(F.regexp_extract("key", r"^[^.]*", 0).rlike("|".join(words)))
