@@ -220,7 +220,7 @@ def _links_across(bands: DataFrame, sketches: DataFrame, labels: DataFrame, docu
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Classes of documents linked by a similarity of 0.75 or more, directly or through others.
 
-    ``documents`` has row_key (unique), doc_id and text. Returns row_key, doc_id,
+    ``documents`` is a stored table with row_key (unique), doc_id and text. Returns row_key, doc_id,
     n_shingles and component, null for documents without a link. Documents of
     equal shingles are one node, so copies cost nothing beyond the first step.
     A text without words has no shingles and no links.
@@ -258,10 +258,6 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     return classes
 
 
-def _with_keys(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("row_key", F.monotonically_increasing_id())
-
-
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """Near-duplicate class of every document.
 
@@ -269,7 +265,11 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     and kept (whether the document is the one to keep), one row per row of
     ``documents``. A class whose ids are all null has a null component_id.
     """
-    classes = near_duplicate_classes(_with_keys(documents.select("doc_id", "text")))
+    # Numbered and stored once: numbers given anew could fall to other rows when the input is split differently.
+    scratch = Scratch()
+    rows = scratch.store(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row_key")), "numbered-documents")
+    classes = near_duplicate_classes(rows)
+    scratch.drop()
     smallest = classes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     out = classes.join(smallest, "component", "left").withColumn("component_id", alone)
@@ -277,12 +277,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of every near-duplicate class, that with the smallest doc_id (nulls last), with its columns.
-
-    ``documents`` must read the same rows in the same order each time, as a stored table does.
-    """
-    rows = documents.select("doc_id", "text", F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("row_key"))
-    classes = near_duplicate_classes(rows).where("component is not null")
+    """One document of every near-duplicate class, that with the smallest doc_id (nulls last), with its columns."""
+    rows = stored(documents.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("row_key")), "numbered-documents")
+    classes = near_duplicate_classes(rows.select("row_key", "_row.doc_id", "_row.text")).where("component is not null")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")
     first = classes.groupBy("component").agg(F.min(order)["row_key"].alias("row_key"))
     dropped = stored(classes.join(first, "row_key", "left_anti").select("row_key"), "dropped")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.storage import stored
+from cellwatch.llm.storage import Scratch, stored
 from cellwatch.session import run_folder
 
 CHUNK = 1 << 20
@@ -130,9 +130,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     that runs again writes a file of its own, and only files of finished tasks are
     returned.
     """
-    rows = pages.select(
-        "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.monotonically_increasing_id().alias("row_key")
-    ).withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
+    numbered = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.monotonically_increasing_id().alias("row_key"))
+    # Stored once: numbers given anew could fall to other rows when the input is split differently.
+    scratch = Scratch()
+    rows = scratch.store(numbered, "numbered-pages").withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
     order = F.struct(F.col("page_id").isNull().alias("none"), "page_id", "row_key")
     repeated = rows.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = stored(repeated.select("digest", "first.page_id", "first.row_key"), "repeated-payloads").toDF(
@@ -157,7 +158,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pd.DataFrame({"archive": [uri], "records": [n]})
 
-    return stored(records.mapInPandas(write, "archive string, records long"), "archives")
+    archives = stored(records.mapInPandas(write, "archive string, records long"), "archives")
+    scratch.drop()
+    return archives
 
 
 def _id(page_id) -> str:
