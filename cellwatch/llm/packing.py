@@ -9,6 +9,7 @@ evolved on several islands, which swap their best solutions between epochs.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import random
 import re
@@ -45,20 +46,30 @@ class WordTokenizer:
     """Byte-level BPE that encodes each distinct word once.
 
     A text in which no two spaces meet splits into tokens at every space, so its
-    words can be looked up one by one; other texts are encoded as a whole.
+    words can be looked up one by one; other texts are encoded as a whole. Texts
+    that hold an added token of the full tokenizer file are encoded by that.
     """
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, ranks_file: str, full_file: str):
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.full_file, self.full = full_file, None
+        with open(full_file, encoding="utf-8") as described:
+            self.added = [t["content"] for t in json.load(described).get("added_tokens", [])]
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
+    def _encode_added(self, text: str) -> bytes:
+        from tokenizers import Tokenizer
+
+        self.full = self.full or Tokenizer.from_file(self.full_file)
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def _learn(self, word: str) -> bytes:
         if len(self.known) >= MAX_CACHED_WORDS:
             self.known.clear()
@@ -67,6 +78,8 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self.added):
+            return self._encode_added(text)
         if SPACE_RUN.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
@@ -78,7 +91,7 @@ class WordTokenizer:
 
 @cache
 def _tokenizer(folder: str) -> WordTokenizer:
-    return WordTokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    return WordTokenizer(*(os.path.join(folder, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")))
 
 
 def cut_documents(documents: DataFrame, tokenizer_folder: str, sequence: int = SEQUENCE) -> DataFrame:

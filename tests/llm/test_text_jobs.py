@@ -155,7 +155,6 @@ def test_packing_keeps_every_token(documents, texts):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = []
     for doc, text in texts:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -181,7 +180,7 @@ def test_tokens_of_texts_with_odd_spaces():
 
     folder = os.environ["TOKENIZER_DIR"]
     ours, theirs = packing._tokenizer(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    for text in ("", " ", "a ", " a", "a  b", "a\nb c", "it's 12 ok!\n", "é ü x", "tab\t x", "🙂 🙂"):
+    for text in ("", " ", "a ", " a", "a  b", "a\nb c", "it's 12 ok!\n", "é ü x", "tab\t x", "🙂 🙂", "one <|endoftext|> two"):
         assert np.frombuffer(ours.ids(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
 
 
