@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import decontamination, main_text, near_duplicates, packing, personal_data, quality, repeated_passages, toxicity, url_cascade, warc
+from cellwatch.llm import (
+    byte_pairs,
+    decontamination,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeated_passages,
+    token_alignment,
+    toxicity,
+    url_cascade,
+    warc,
+    whitening,
+)
 from cellwatch.llm.storage import table
 
 # The longest rule that fits a URL decides.
@@ -86,3 +100,20 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_documents(documents, model)
     predicted = F.when(F.col("score") >= 0.7, 1).otherwise(0)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight strongest principal components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the bytes decoded from them."""
+    ranks = os.path.join(tokenizer_folder(), "byte_bpe_50k.tiktoken")
+    return byte_pairs.summarise_round_trip(byte_pairs.encode_and_decode(table(spark, folder, "documents"), ranks))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond on every document."""
+    files = token_alignment.tokenizer_files(tokenizer_folder())
+    return token_alignment.align_documents(table(spark, folder, "documents"), *files)
