@@ -158,5 +158,6 @@ def test_alignment_of_an_empty_table(documents):
 
 
 def test_groups_are_cut_at_common_ends():
-    assert token_alignment.common_slices([2, 3, 6], [1, 3, 5, 6]) == [(slice(0, 2), slice(0, 2)), (slice(2, 3), slice(2, 4))]
-    assert token_alignment.linked([2, 3, 6], [1, 3, 5, 6], slice(0, 2), slice(0, 2)) == [(0, 0), (0, 1), (1, 1)]
+    assert token_alignment.common_ends([2, 3, 6], [1, 3, 5, 6]) == ([3, 6], [2, 3], [2, 4])
+    _, a, b = token_alignment.overlapping(np.array([2, 3, 6]), np.array([1, 3, 5, 6]))
+    assert list(zip(a.tolist(), b.tolist(), strict=True)) == [(0, 0), (0, 1), (1, 1), (2, 2), (2, 3)]
