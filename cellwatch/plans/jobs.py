@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from cellwatch.config import DEFAULT_SETTINGS, Settings
 from cellwatch.operators import (
+    alarm_patterns,
     alarms as al,
     approx,
     breaches,
     correlation as corr,
     degradation as deg,
+    dependence,
+    episode_causes as causes,
+    forecast,
     frequency as freq,
     kpi as kp,
     profiling as prof,
     reports as rep,
 )
-from cellwatch.plans import analysis, preprocess
+from cellwatch.plans import analysis, preprocess, reconciliation
 from cellwatch.plans.context import NetworkData
 from cellwatch.session import run_folder
 from cellwatch.sources.reports import read_reports
@@ -104,6 +108,21 @@ def alarm_preprocess(spark, folder):
     return spark.read.parquet(path)
 
 
+def alarm_flap_chains(spark, folder, settings: Settings = DEFAULT_SETTINGS):
+    """Chains of flapping repeats per site and type."""
+    return alarm_patterns.flap_chains(_data(spark, folder, settings).alarm_closed, settings)
+
+
+def site_critical_time(spark, folder):
+    """Minutes per site and day with a Critical alarm open."""
+    return alarm_patterns.critical_time(_data(spark, folder).alarm_closed)
+
+
+def alarm_followups(spark, folder, window_minutes: float = 360.0):
+    """Alarm types that tend to follow others on the same site."""
+    return alarm_patterns.followups(_data(spark, folder).alarms, window_minutes)
+
+
 # Alarm frequency
 
 
@@ -272,6 +291,12 @@ def breach_hot_hours(spark, folder):
     return breaches.breach_hot_hours(_data(spark, folder).kpi_flags)
 
 
+def breach_forecast(spark, folder):
+    """Chance that a site breaches a threshold within the next hour, learnt from earlier rows."""
+    d = _shared(spark, folder)
+    return forecast.breach_forecast(kp.breach_flags(d.kpi_filled, d.rules), d.rules)
+
+
 def site_breach_matrix(spark, folder):
     d = _data(spark, folder)
     return breaches.site_breach_matrix(d.kpi_flags, d.rules)
@@ -358,6 +383,13 @@ def root_cause_ranking(spark, folder):
     return _ranking(_shared(spark, folder))
 
 
+def episode_causes(spark, folder):
+    """The preceding alarm that best explains each degradation episode."""
+    d = _shared(spark, folder)
+    ranking = corr.rank_root_causes(_lag_summary(d), _cooccurrence(d), top_n=None)
+    return causes.episode_causes(d.episodes, d.alarms, ranking, d.settings)
+
+
 def top_lag_curves(spark, folder):
     d = _shared(spark, folder)
     profiles = corr.lag_profiles(d.kpi_filled, d.alarms, d.rules, d.settings)
@@ -431,6 +463,12 @@ def kpi_metric_stats(spark, folder):
     return prof.kpi_metric_stats(d.kpi_clean, d.rules)
 
 
+def kpi_correlations(spark, folder):
+    """Linear and rank correlation of every pair of KPI metrics."""
+    d = _data(spark, folder)
+    return dependence.kpi_correlations(d.kpi_clean, d.rules.metrics)
+
+
 def value_counts(spark, folder):
     d = _data(spark, folder)
     return prof.value_counts(d.kpi_clean, d.alarm_clean, d.rules)
@@ -491,6 +529,12 @@ def etl_run(spark, folder, start=None, end=None):
     return preprocess.run_etl(spark, folder, run_folder(spark, "etl"), start=start, end=end)
 
 
+def etl_reconciliation(spark, folder, output: str | None = None):
+    """What became of every raw row; the rejected ones are written under ``output`` (by default a fresh folder)."""
+    d = _data(spark, folder)
+    return reconciliation.reconcile(d.kpi_raw, d.alarm_raw, output or run_folder(spark, "rejected"), d.settings)
+
+
 def profiling_run(spark, folder):
     """All profiles of the loaded tables, stored; returns each stored table's row count."""
     d = _data(spark, folder)
@@ -565,3 +609,16 @@ def open_alarms_stream(spark, folder):
     output, checkpoint = _stream_folders(spark, "open_alarms_stream")
     stream_alarms.start_open_alarms(spark, table_path(folder, "alarm_log"), output, checkpoint)
     return stream_alarms.read_open_alarms(spark, output)
+
+
+def live_breach_triage(spark, folder, store: str | None = None):
+    """KPI breaches with the alarms open on their site, kept current as both tables stream in.
+
+    A ``store`` used before is carried on from where it stopped.
+    """
+    from cellwatch.streaming import triage
+
+    rules = _data(spark, folder).rules
+    store = store or run_folder(spark, "live_breach_triage")
+    triage.start_triage(spark, table_path(folder, "kpi_samples"), table_path(folder, "alarm_log"), store, rules)
+    return triage.read_triage(spark, store)

@@ -17,9 +17,11 @@ import pyarrow.parquet as pq
 
 from cellwatch.functions.catalog import load_rules
 from cellwatch.operators.alarms import clean_alarm_timestamps, dedupe_flapping
+from cellwatch.operators.kpi import clean_kpi_timestamps
 from cellwatch.sources.tables import read_table
 from cellwatch.streaming import alarms as stream_alarms
 from cellwatch.streaming import kpi as stream_kpi
+from cellwatch.streaming import triage as stream_triage
 
 PARTS = 4
 
@@ -135,3 +137,43 @@ def test_breach_count_stream_equals_brute_force(spark, odd, tmp_path):
     columns = ["n_samples", "n_any_breach"] + [f"{m}_breaches" for m in want["metrics"]]
     got = {(r.network_element_id, r.day): [r[c] for c in columns] for r in got_df.collect()}
     assert got == want["counts"]
+
+
+def _triage_by_hand(samples, alarms) -> dict:
+    """Open alarms of every breach, found by comparing it with each alarm of its site."""
+    by_site: dict = {}
+    for a in {a.alarm_id: a for a in alarms}.values():
+        by_site.setdefault(a.network_element_id, []).append(a)
+    metrics: dict = {}
+    for s in samples:
+        metrics.setdefault((s.network_element_id, s.timestamp), set()).update(s.metrics)
+    found = {}
+    for (site, time), names in metrics.items():
+        here = [a for a in by_site.get(site, []) if a.raised <= time and (a.until is None or time < a.until)]
+        levels = {a.severity for a in here}
+        worst = next((s for s in ("Critical", "Major", "Minor", "Warning") if s in levels), None)
+        found[site, time] = (sorted(names), len(here), worst)
+    return found
+
+
+def test_triage_stream_equals_brute_force(spark, odd, tmp_path):
+    folders = {}
+    for name, key in (("alarm_log", "alarm_id"), ("kpi_samples", "network_element_id")):
+        staged, landing = tmp_path / f"{name}-staged", tmp_path / name
+        staged.mkdir()
+        landing.mkdir()
+        folders[name] = _split(f"{odd}/{name}.parquet", str(staged), key), str(landing)
+    rules = load_rules(read_table(spark, odd, "kpi_catalog"), read_table(spark, odd, "alarm_catalog"))
+    store = str(tmp_path / "store")
+    # Alarms and samples arrive in different orders, with a stop in between.
+    for order in ({"alarm_log": [3], "kpi_samples": [1, 0, 2]}, {"alarm_log": [0, 2, 1], "kpi_samples": [3]}):
+        for name, parts in order.items():
+            _deliver(folders[name][0], folders[name][1], parts)
+        stream_triage.start_triage(spark, folders["kpi_samples"][1], folders["alarm_log"][1], store, rules, max_files_per_trigger=1)
+    got = {
+        (r.network_element_id, r.timestamp): (r.breached_metrics, r.open_alarms, r.worst_severity)
+        for r in stream_triage.read_triage(spark, store).collect()
+    }
+    samples = stream_triage.breaching_samples(clean_kpi_timestamps(read_table(spark, odd, "kpi_samples")), rules).collect()
+    alarms = stream_triage.open_times(clean_alarm_timestamps(read_table(spark, odd, "alarm_log"))).collect()
+    assert got == _triage_by_hand(samples, alarms)
