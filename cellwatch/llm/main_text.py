@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from cellwatch.llm.storage import sent_if_small, stored
 from cellwatch.llm.url_cascade import url_parts
 
+# A branch that ends in a heading within an article or main element.
+ARTICLE_HEADING = re.compile(r">(article|main)\b.*>h[1-6][^>]*$")
 # Evidence needed before a branch is judged by its entropy: pages of the host that have it.
 MIN_PAGES = 10
 # Entropy of a branch's contents as a share of the most possible; below this it is removed.
@@ -99,7 +101,9 @@ def main_text(page: str | None, unimportant: Iterable[str] = ()) -> str:
     """
     removed = frozenset(unimportant)
     below = tuple(r for r in removed if r.endswith(">"))
-    held = [(b, t) for b, wanted, t in branches(page) if wanted and not (t and (b in removed or b.startswith(below)))]
+    # All articles of a site may share a heading; it is judged with what surrounds it.
+    alone = lambda b: b in removed and not ARTICLE_HEADING.search(b)
+    held = [(b, t) for b, wanted, t in branches(page) if wanted and not (t and (alone(b) or b.startswith(below)))]
     inside = [(b, t) for b, t in held if not t or ">article" in b or ">main" in b]
     if any(t.strip() for _, t in inside):
         held = inside

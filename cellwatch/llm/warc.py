@@ -140,17 +140,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         "digest", "first_page", "first_key"
     )
     # Stored first, so that Spark knows the table's size and ships it only if it is small.
-    records = rows.join(repeated, "digest", "left").select("page_id", "url", "html", "row_key", "first_page", "first_key")
+    # Numbers go to Python as text: beside nulls they would become floats there.
+    ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "row_key", "first_page", "first_key")]
+    records = rows.join(repeated, "digest", "left").select("url", "html", *ids)
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         task = TaskContext.get()
         uri = f"{folder}/raw/part-{task.partitionId():05d}-{task.taskAttemptId()}.warc.gz"
         out, stream, n = None, zlib.compressobj(LEVEL, zlib.DEFLATED, GZIP), 0
         for batch in batches:
-            for page, url, html, key, first_page, first_key in zip(*(batch[c].array for c in batch), strict=True):
+            for url, html, page, key, first_page, first_key in zip(*(batch[c].array for c in batch), strict=True):
                 out = out or _open(uri, "w")
                 name = "urn:page:{}:{}".format
-                refers = None if pd.isna(first_key) or first_key == key else name(_id(first_page), int(first_key))
+                refers = None if pd.isna(first_key) or first_key == key else name(_id(first_page), first_key)
                 out.write(stream.compress(format_record(url, name(_id(page), key), html.encode(), refers)))
                 n += 1
         if out:
@@ -163,8 +165,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return archives
 
 
-def _id(page_id) -> str:
-    return "" if pd.isna(page_id) else str(int(page_id))
+def _id(page_id: str | None) -> str:
+    return "" if pd.isna(page_id) else page_id
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:

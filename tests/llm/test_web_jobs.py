@@ -48,6 +48,23 @@ def test_archives_round_trip(spark):
     assert sorted((str(r.page_id), r.refers_to) for r in got if r.record_type == "revisit") == [("2", 2), ("4", 2), ("5", 3)]
 
 
+def test_archives_keep_large_ids_beside_missing_ones(spark):
+    large = 2**60
+    rows = [(large + 3, "u", "same"), (large + 1, "u", "same"), (None, "u", "same"), (None, "u", "other"), (large + 5, "u", "own")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = [(r.page_id, r.record_type, r.refers_to) for r in warc.archive_round_trip(pages).collect()]
+    assert sorted(got, key=str) == sorted(
+        [
+            (large + 3, "revisit", large + 1),
+            (large + 1, "response", None),
+            (None, "revisit", large + 1),
+            (None, "response", None),
+            (large + 5, "response", None),
+        ],
+        key=str,
+    )
+
+
 def test_any_gzip_layout_is_split_into_records():
     records = [warc.format_record("http://a", f"urn:{k}", b"x" * k) for k in (0, 5, 3_000_000)]
     whole, members = gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records))
@@ -77,6 +94,12 @@ def test_repeated_words_above_an_article_leave_it_in_place(spark):
     assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {k: f"Story {k}" for k in range(30)}
 
 
+def test_a_heading_that_all_articles_share_stays(spark):
+    page = "<body><div class='x1'>All rights kept</div><article><h2>Ingredients</h2><p>Story {0}</p><div class='x3'>Share this</div></article></body>"
+    pages = spark.createDataFrame([(k, f"http://a.example/{k}", page.format(k)) for k in range(30)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {k: f"Ingredients Story {k}" for k in range(30)}
+
+
 def test_copies_of_a_page_do_not_make_its_article_a_menu(spark):
     page = "<body><div class='x1'>All rights kept</div><div class='x2'><p>{}</p></div></body>".format
     told = ["Page not found" if k % 10 else f"Story {k}" for k in range(300)]
