@@ -33,6 +33,9 @@ TS = "timestamp"
 # that no single generated array grows with the site's span.
 GRID_CHUNK = 96
 
+# Values from here on don't fit the decimals of exact running sums.
+LARGEST_EXACT = 1e19
+
 
 def _site_window():
     return Window.partitionBy(SITE).orderBy(TS)
@@ -237,9 +240,10 @@ def rolling_stats(df: DataFrame, metrics=METRICS, settings: Settings = DEFAULT_S
     """Trailing mean and sample standard deviation over the last n grid rows, rounded to 4.
 
     A mean is a difference of running sums, so every row costs the same whatever
-    the window length. The sums are exact decimals (nine places; values up to
-    1e19), so a mean that falls on a rounding tie rounds the same way on every
-    run. Deviations come from the window's own values in double precision.
+    the window length. The sums are exact decimals (nine places), so a mean that
+    falls on a rounding tie rounds the same way on every run. Where a window holds
+    a value of 1e19 or more, which such a decimal can't, the mean is that of the
+    doubles. Deviations come from the window's own values in double precision.
     """
     metrics = present_metrics(df, metrics)
     w = _site_window()
@@ -255,8 +259,11 @@ def rolling_stats(df: DataFrame, metrics=METRICS, settings: Settings = DEFAULT_S
             total = (F.col(f"_s_{m}") - F.lag(f"_s_{m}", n, 0).over(w)).cast("decimal(30,9)")
             k = (F.col(f"_n_{m}") - F.lag(f"_n_{m}", n, 0).over(w)).cast("decimal(10,0)")
             # The mean stays an exact decimal until bround settles a tie half to even.
-            stats[f"{m}_roll_{label}_mean"] = F.when(k > 0, F.bround(total / k, 4).cast("double"))
-            deviation = F.stddev_samp(m).over(w.rowsBetween(1 - n, 0))
+            exact = F.when(k > 0, F.bround(total / k, 4).cast("double"))
+            frame = w.rowsBetween(1 - n, 0)
+            huge = F.max(F.abs(m)).over(frame) >= LARGEST_EXACT
+            stats[f"{m}_roll_{label}_mean"] = F.when(huge, F.avg(m).over(frame)).otherwise(exact)
+            deviation = F.stddev_samp(m).over(frame)
             stats[f"{m}_roll_{label}_std"] = round_half_even(deviation, 4)
     out = out.withColumns(stats)
     return out.select(*df.columns, *stats.keys())

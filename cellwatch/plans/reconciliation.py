@@ -53,8 +53,8 @@ def rejected_alarms(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
 def reconcile(samples: DataFrame, alarms: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the rejected rows of both tables under ``output`` and count all rows by outcome.
 
-    There is a folder for each table, with one partition for each reason; a rerun
-    replaces them. Rows that aren't rejected are ``kept``. Every outcome has a row.
+    There is a folder for each table, with one partition for each reason; neither may
+    exist yet. Rows that aren't rejected are ``kept``. Every outcome has a row.
     """
     spark = samples.sparkSession
     parts = []
@@ -62,7 +62,7 @@ def reconcile(samples: DataFrame, alarms: DataFrame, output: str, settings: Sett
         ("kpi_samples", samples, rejected_samples(samples, settings)),
         ("alarm_log", alarms, rejected_alarms(alarms, settings)),
     ):
-        rejected.write.mode("overwrite").partitionBy("outcome").parquet(f"{output}/{name}")
+        rejected.write.partitionBy("outcome").parquet(f"{output}/{name}")
         schema = rejected.schema
         found = spark.read.schema(schema).parquet(f"{output}/{name}").groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
         reasons = spark.createDataFrame([(name, r) for r in REJECTIONS[name]], "source_table string, outcome string")

@@ -72,6 +72,13 @@ def test_rolling_window_of_four_over_one_to_five(spark):
     assert stds[1:] == [0.7071, 1.0, 1.291, 1.291]
 
 
+def test_rolling_means_keep_huge_values(spark):
+    schema = "network_element_id string, timestamp timestamp_ntz, latency_ms double"
+    rows = [("S1", T0 + dt.timedelta(minutes=15 * i), v) for i, v in enumerate([1.0, 1e20, 3.0, 5.0, 7.0, 9.0])]
+    out = rolling_stats(spark.createDataFrame(rows, schema), ("latency_ms",)).orderBy("timestamp").collect()
+    assert [r.latency_ms_roll_1h_mean for r in out] == pytest.approx([1.0, 5e19, 1e20 / 3, 2.5e19, 2.5e19, 6.0])
+
+
 def test_rolling_ignores_nulls_and_rounds_exact_ties_to_even(spark):
     schema = "network_element_id string, timestamp timestamp_ntz, latency_ms double"
     values = [None, 0.00005, 0.0, None]
