@@ -308,6 +308,27 @@ def kpi_hourly_series(kpi: DataFrame, rules: Rules, site: str | None = None) ->
     return stacked.select("s.metric", "hour_start", "s.mean_value", "s.breach")
 
 
+def site_kpi_series(clean: DataFrame, rules: Rules, sites=(), metrics=()) -> DataFrame:
+    """Samples of chosen sites and metrics as delivered, with threshold crossings; an empty choice means all.
+
+    The generic threshold applies whatever the technology. Missing values never breach.
+    """
+    chosen = [r for r in rules.kpi if r.metric in clean.columns and (not metrics or r.metric in metrics)]
+    rows = clean.filter(F.col(SITE).isNotNull())
+    rows = rows.filter(F.col(SITE).isin(list(sites))) if sites else rows
+    each = [
+        F.struct(
+            F.lit(r.metric).alias("metric"),
+            F.col(r.metric).alias("value"),
+            F.lit(float(r.threshold)).alias("threshold"),
+            generic_breach(r, F.col(r.metric)).alias("breach"),
+        )
+        for r in chosen
+    ]
+    empty = "array<struct<metric:string,value:double,threshold:double,breach:boolean>>"
+    return rows.select(SITE, "timestamp", F.explode(F.array(*each).cast(empty)).alias("s")).select(SITE, "timestamp", "s.*")
+
+
 def kpi_hour_site_means(kpi: DataFrame, metric: str = "throughput_mbps") -> DataFrame:
     """Mean of one metric per site and hour of day."""
     return (

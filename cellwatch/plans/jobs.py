@@ -8,6 +8,8 @@ jobs that store tables write them under the shared folder named by
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from cellwatch.operators import (
     dependence,
     episode_causes as causes,
     forecast,
+    service,
     frequency as freq,
+    history,
     kpi as kp,
     profiling as prof,
     reports as rep,
@@ -36,13 +40,31 @@ from cellwatch.sources.tables import REQUIRED_ALARM_COLUMNS, conform_columns, ta
 SITE = "network_element_id"
 
 
-def _data(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> NetworkData:
-    return NetworkData(spark, folder, settings)
+@dataclass(frozen=True)
+class Period:
+    """A folder of input tables and the time window of both raw tables that a job is to see.
+
+    Every job but the streaming ones takes it in place of the folder. Both bounds are
+    inclusive and optional; a date covers its whole day.
+    """
+
+    folder: str
+    start: object = None
+    end: object = None
+
 
+def _period(folder: str | Period) -> Period:
+    return folder if isinstance(folder, Period) else Period(folder)
 
-def _shared(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> NetworkData:
+
+def _data(spark: SparkSession, folder: str | Period, settings: Settings = DEFAULT_SETTINGS, **options) -> NetworkData:
+    p = _period(folder)
+    return NetworkData(spark, p.folder, settings, start=p.start, end=p.end, **options)
+
+
+def _shared(spark: SparkSession, folder: str | Period, settings: Settings = DEFAULT_SETTINGS) -> NetworkData:
     """Inputs for jobs that read the cleaned tables in several branches: cleaned once, then stored."""
-    return NetworkData(spark, folder, settings, materialize=True)
+    return _data(spark, folder, settings, materialize=True)
 
 
 # Alarm cleaning
@@ -53,6 +75,11 @@ def alarm_clean_timestamps(spark, folder):
     return _data(spark, folder).alarm_clean
 
 
+def alarm_load_window(spark, folder, start=None, end=None):
+    """Parsed alarms raised within an optional inclusive time window."""
+    return alarm_clean_timestamps(spark, Period(folder, start, end))
+
+
 def alarm_close_active(spark, folder):
     """Still-active alarms cleared at the latest raise time, durations recomputed."""
     return _data(spark, folder).alarm_closed
@@ -102,7 +129,7 @@ def alarm_preprocess(spark, folder):
     """The processed alarm table, stored and read back; columns that the log lacks are logged."""
     d = _data(spark, folder)
     # The declared schema fills absent columns with nulls, so the file's own schema is asked.
-    conform_columns(spark.read.parquet(table_path(folder, "alarm_log")), None, REQUIRED_ALARM_COLUMNS, "alarm_log")
+    conform_columns(spark.read.parquet(table_path(_period(folder).folder, "alarm_log")), None, REQUIRED_ALARM_COLUMNS, "alarm_log")
     path = run_folder(spark, "alarm_preprocess") + "/alarms"
     preprocess.write_processed(d.alarms, path)
     return spark.read.parquet(path)
@@ -390,6 +417,24 @@ def episode_causes(spark, folder):
     return causes.episode_causes(d.episodes, d.alarms, ranking, d.settings)
 
 
+def site_incidents(spark, folder):
+    """Degradation episodes of all KPIs on a site joined into incidents."""
+    d = _shared(spark, folder)
+    return causes.site_incidents(d.episodes, d.alarms, d.settings)
+
+
+def causes_beyond_chance(spark, folder):
+    """Alarm types that precede degradation more often than chance has it."""
+    d = _shared(spark, folder)
+    return causes.causes_beyond_chance(d.kpi_filled, d.episodes, d.alarms, d.rules, d.settings)
+
+
+def root_causes_by_category(spark, folder, types=(), metrics=()):
+    """Root-cause candidates ranked within each alarm category."""
+    d = _shared(spark, folder)
+    return corr.root_causes_by_category(_lag_summary(d), _cooccurrence(d), d.rules, types, metrics)
+
+
 def top_lag_curves(spark, folder):
     d = _shared(spark, folder)
     profiles = corr.lag_profiles(d.kpi_filled, d.alarms, d.rules, d.settings)
@@ -404,6 +449,27 @@ def root_cause_priority_map(spark, folder):
     return corr.root_cause_priority_map(_ranking(_shared(spark, folder)))
 
 
+# Service per site
+
+
+def service_level_report(spark, folder):
+    """Availability and alarm clearing against their targets, per site and month."""
+    d = _data(spark, folder)
+    return service.service_levels(d.kpi_clean, d.alarms, d.rules)
+
+
+def silent_sites(spark, folder, min_gap_minutes: float = 60.0):
+    """Outages of the KPI feed per site."""
+    d = _data(spark, folder)
+    return service.silent_sites(d.kpi_clean, d.alarm_closed, min_gap_minutes, d.settings)
+
+
+def congestion_outlook(spark, folder):
+    """When each site's busy-hour load will reach the congestion limit."""
+    d = _data(spark, folder)
+    return service.congestion_outlook(d.kpi_clean, d.rules)
+
+
 # Dashboard and report tables
 
 
@@ -430,6 +496,12 @@ def alarm_frequency_report(spark, folder):
     return rep.alarm_frequency_report(freq.alarm_by_type(d.alarms), freq.alarm_by_site(d.alarms), freq.alarm_by_category(d.alarms))
 
 
+def weekly_health_history(spark, folder):
+    """Breaches, health, episodes and alarms of every week, with the change from the week before."""
+    d = _shared(spark, folder)
+    return history.weekly_health_history(d.kpi_flags, d.episodes, d.alarms, d.rules)
+
+
 def executive_highlights(spark, folder):
     d = _shared(spark, folder)
     return rep.executive_highlights(
@@ -502,6 +574,12 @@ def kpi_hourly_series(spark, folder):
     return prof.kpi_hourly_series(d.kpi_clean, d.rules)
 
 
+def site_kpi_series(spark, folder, sites=(), metrics=()):
+    """Samples of chosen sites as delivered, with threshold crossings."""
+    d = _data(spark, folder)
+    return prof.site_kpi_series(d.kpi_clean, d.rules, sites, metrics)
+
+
 def kpi_hour_site_means(spark, folder):
     return prof.kpi_hour_site_means(_data(spark, folder).kpi_clean)
 
@@ -526,7 +604,8 @@ def etl_summary(spark, folder):
 
 def etl_run(spark, folder, start=None, end=None):
     """Both preprocessing jobs to stored tables, then the summary over what was stored."""
-    return preprocess.run_etl(spark, folder, run_folder(spark, "etl"), start=start, end=end)
+    p = _period(folder)
+    return preprocess.run_etl(spark, p.folder, run_folder(spark, "etl"), start=start or p.start, end=end or p.end)
 
 
 def etl_reconciliation(spark, folder, output: str | None = None):
@@ -545,7 +624,7 @@ def profiling_run(spark, folder):
 def _stored_analysis(spark, folder) -> tuple[str, NetworkData]:
     d = _data(spark, folder)
     etl_folder = run_folder(spark, "etl")
-    preprocess.run_etl(spark, folder, etl_folder).collect()
+    preprocess.run_etl(spark, d.folder, etl_folder, start=d.start, end=d.end).collect()
     stored = preprocess.read_processed(spark, etl_folder)
     tables = analysis.run_analysis(stored["kpi"], stored["alarms"], d.rules, d.settings)
     reports_folder = run_folder(spark, "reports")
