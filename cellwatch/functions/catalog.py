@@ -1,9 +1,8 @@
 """KPI and alarm rule catalogues compiled into Spark expressions.
 
-Both catalogues are small, fixed rule tables (one row per metric and one per
-alarm type). They are read once and turned
-into literal expressions so that breach flags, weights and categories are
-evaluated inside generated code rather than through joins.
+The KPI catalogue has one row per metric. It is read once and turned into literal
+expressions, so that breach flags and weights are evaluated inside generated code.
+The alarm catalogue may hold any number of types and is joined.
 """
 
 from __future__ import annotations
@@ -36,10 +35,10 @@ class KpiRule:
 
 @dataclass(frozen=True)
 class Rules:
-    """Compiled catalogues: KPI rules in metric order and alarm type categories."""
+    """Compiled KPI rules in metric order, and the alarm catalogue."""
 
     kpi: tuple[KpiRule, ...]
-    categories: tuple[tuple[str, str], ...]
+    alarm_catalog: DataFrame
 
     @property
     def metrics(self) -> tuple[str, ...]:
@@ -74,13 +73,8 @@ def load_kpi_rules(kpi_catalog: DataFrame, metrics: tuple[str, ...] = METRICS) -
     return tuple(by_metric[m] for m in metrics if m in by_metric)
 
 
-def load_alarm_categories(alarm_catalog: DataFrame) -> tuple[tuple[str, str], ...]:
-    rows = alarm_catalog.select("alarm_type", "alarm_category").collect()
-    return tuple((r["alarm_type"], r["alarm_category"]) for r in rows)
-
-
 def load_rules(kpi_catalog: DataFrame, alarm_catalog: DataFrame, metrics: tuple[str, ...] = METRICS) -> Rules:
-    return Rules(kpi=load_kpi_rules(kpi_catalog, metrics), categories=load_alarm_categories(alarm_catalog))
+    return Rules(kpi=load_kpi_rules(kpi_catalog, metrics), alarm_catalog=alarm_catalog)
 
 
 def crosses(direction: str, value: Column, threshold: Column | float) -> Column:
@@ -124,11 +118,11 @@ def literal_map(pairs) -> Column:
     return F.create_map(*items) if items else F.create_map()
 
 
-def category_of(rules: Rules, alarm_type: Column) -> Column:
-    """Catalogue category of an alarm type, ``Other`` when unknown or null."""
-    if not rules.categories:
-        return F.lit(OTHER_CATEGORY)
-    return F.coalesce(F.try_element_at(literal_map(rules.categories), alarm_type), F.lit(OTHER_CATEGORY))
+def with_category(df: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``alarm_category`` as the catalogue has it for the alarm type, ``Other`` when unknown or null."""
+    known = rules.alarm_catalog.select("alarm_type", F.col("alarm_category").alias("_category")).dropDuplicates(["alarm_type"])
+    category = F.coalesce("_category", F.lit(OTHER_CATEGORY)).alias("alarm_category")
+    return df.join(known, "alarm_type", "left").select(*df.columns, category)
 
 
 def severity_rank_of(severity: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.config import ALARM_COLUMNS, DEFAULT_SETTINGS, Settings
-from cellwatch.functions.catalog import Rules, category_of, severity_rank_of
+from cellwatch.functions.catalog import Rules, severity_rank_of, with_category
 from cellwatch.functions.expressions import (
     MICROS_PER_MINUTE,
     exact_mean,
@@ -142,10 +142,9 @@ def duration_band(duration: str = "duration_minutes") -> F.Column:
 
 def classify_alarms(df: DataFrame, rules: Rules) -> DataFrame:
     """Category from the catalogue (``Other`` if unknown), rank from severity, and a duration band."""
-    return df.withColumns(
+    return with_category(df, rules).withColumns(
         {
             "severity_rank": severity_rank_of(F.col("severity")),
-            "alarm_category": category_of(rules, F.col("alarm_type")),
             "duration_band": duration_band(),
         }
     )

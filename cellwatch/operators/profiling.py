@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwatch.config import ALARM_COLUMNS, KPI_COLUMNS, METRICS
-from cellwatch.functions.catalog import Rules, category_of, generic_breach
+from cellwatch.functions.catalog import Rules, generic_breach, with_category
 from cellwatch.functions.expressions import floor_minutes, pct, round_half_even
 from cellwatch.functions.frames import combine_rows, with_metric_row
 from cellwatch.operators.stats import box_stats, exact_quantiles
@@ -129,12 +129,12 @@ def value_counts(kpi: DataFrame, alarms: DataFrame, rules: Rules, top_types: int
 
     kpi_counts = counts(kpi, [("technology", F.col("technology")), ("region", F.col("region"))])
     alarm_counts = counts(
-        alarms,
+        with_category(alarms, rules),
         [
             ("severity", F.col("severity")),
             ("status", F.col("status")),
             ("alarm_type", F.col("alarm_type")),
-            ("alarm_category", category_of(rules, F.col("alarm_type"))),
+            ("alarm_category", F.col("alarm_category")),
         ],
     )
     w = Window.partitionBy("field").orderBy(F.col("n").desc(), F.col("value").asc())

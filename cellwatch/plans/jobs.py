@@ -373,7 +373,9 @@ def alarm_interval_bins(spark, folder):
 
 def alarm_presence(spark, folder):
     d = _data(spark, folder)
-    return corr.alarm_presence(d.kpi_filled, d.alarms, d.settings)
+    # Flap removal keeps each type's first alarm, so the parsed log names the same types.
+    types = corr.alarm_type_array(d.alarm_clean).scalar()
+    return corr.alarm_presence(d.kpi_filled, d.alarms, d.settings, types)
 
 
 def lag_profiles(spark, folder):
@@ -654,38 +656,39 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFra
 # Streaming
 
 
-def _stream_folders(spark, name: str) -> tuple[str, str]:
-    base = run_folder(spark, name)
+def _stream_folders(spark, name: str, store: str | None) -> tuple[str, str]:
+    """Output and checkpoint of a streaming job; a ``store`` used before is carried on from where it stopped."""
+    base = store or run_folder(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def alarm_stream_dedupe(spark, folder):
+def alarm_stream_dedupe(spark, folder, store: str | None = None):
     """Flap removal run continuously over the alarm log; the kept rows once the log is drained."""
     from cellwatch.sources.tables import table_path
     from cellwatch.streaming import alarms as stream_alarms
 
-    store, checkpoint = _stream_folders(spark, "alarm_stream_dedupe")
-    stream_alarms.start_flap_removal(spark, table_path(folder, "alarm_log"), store, checkpoint)
-    return stream_alarms.read_deduped(spark, store)
+    output, checkpoint = _stream_folders(spark, "alarm_stream_dedupe", store)
+    stream_alarms.start_flap_removal(spark, table_path(folder, "alarm_log"), output, checkpoint)
+    return stream_alarms.read_deduped(spark, output)
 
 
-def kpi_breach_stream(spark, folder):
+def kpi_breach_stream(spark, folder, store: str | None = None):
     """Breach counts per site and day kept current as KPI samples stream in."""
     from cellwatch.sources.tables import table_path
     from cellwatch.streaming import kpi as stream_kpi
 
     rules = _data(spark, folder).rules
-    store, checkpoint = _stream_folders(spark, "kpi_breach_stream")
-    stream_kpi.start_breach_counts(spark, table_path(folder, "kpi_samples"), store, checkpoint, rules)
-    return stream_kpi.read_breach_counts(spark, store, rules)
+    output, checkpoint = _stream_folders(spark, "kpi_breach_stream", store)
+    stream_kpi.start_breach_counts(spark, table_path(folder, "kpi_samples"), output, checkpoint, rules)
+    return stream_kpi.read_breach_counts(spark, output, rules)
 
 
-def open_alarms_stream(spark, folder):
+def open_alarms_stream(spark, folder, store: str | None = None):
     """The set of open alarms kept current as alarm records stream in."""
     from cellwatch.sources.tables import table_path
     from cellwatch.streaming import alarms as stream_alarms
 
-    output, checkpoint = _stream_folders(spark, "open_alarms_stream")
+    output, checkpoint = _stream_folders(spark, "open_alarms_stream", store)
     stream_alarms.start_open_alarms(spark, table_path(folder, "alarm_log"), output, checkpoint)
     return stream_alarms.read_open_alarms(spark, output)
 

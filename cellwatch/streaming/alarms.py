@@ -11,8 +11,8 @@ append-only output:
 * ``decisions``: (alarm_id, kept) for each row whose fate a micro-batch
   settled or changed.
 
-A micro-batch reads only the raise days around its own rows (the day before
-and after as well, since the window may cross midnight), so its cost follows
+A micro-batch reads only the raise days around its own rows (as many before and
+after as the window may reach), so its cost follows
 its own size and not the size of the log. The result is the newest decision of
 each alarm joined back to its row.
 """
@@ -90,7 +90,8 @@ def dedupe_batch(
         incoming.unpersist()
         return
     # The raise days of the batch bound the distinct days listed here (a calendar, not the rows).
-    near_days = sorted({d + timedelta(days=k) for d in days for k in (-1, 0, 1)})
+    reach = int(-(-settings.flap_window_minutes // 1440))
+    near_days = sorted({d + timedelta(days=k) for d in days for k in range(-reach, reach + 1)})
     stored = read_batches(spark, rows_root)
     if stored is not None:
         stored = stored.filter((F.col(BATCH_COL) < F.lit(int(batch_id))) & F.col(DAY).isin(near_days)).drop(BATCH_COL)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cellwatch.functions.catalog import load_alarm_categories
+from cellwatch.functions.catalog import load_rules
+from cellwatch.operators.alarms import classify_alarms
 from cellwatch.operators.correlation import alarm_type_array
 from cellwatch.operators.kpi import rolling_stats
+from cellwatch.sources.tables import read_table
 
 
 def test_rolling_statistics_take_sentinel_values(spark):
@@ -18,7 +20,11 @@ def test_rolling_statistics_take_sentinel_values(spark):
     assert out[means[0]].tolist()[:2] == [1.0, 1000000000.5]
 
 
-def test_any_number_of_alarm_types(spark):
+def test_any_number_of_alarm_types(spark, small):
     types = spark.range(10_001).selectExpr("concat('type ', id) AS alarm_type", "'Radio' AS alarm_category")
-    assert len(load_alarm_categories(types)) == 10_001
+    alarms = types.selectExpr("alarm_type", "'Major' AS severity", "1.0D AS duration_minutes").unionByName(
+        spark.createDataFrame([("unheard of", "Major", 1.0), (None, "Major", 1.0)], "alarm_type string, severity string, duration_minutes double")
+    )
+    found = classify_alarms(alarms, load_rules(read_table(spark, small, "kpi_catalog"), types)).groupBy("alarm_category").count()
+    assert {r.alarm_category: r["count"] for r in found.collect()} == {"Radio": 10_001, "Other": 2}
     assert len(alarm_type_array(types).first()["types"]) == 10_001

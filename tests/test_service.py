@@ -87,7 +87,7 @@ def test_incidents_hold_all_episodes(spark, odd):
 
 
 def test_categories_do_not_change_each_other(spark, rules):
-    by_category = {c: t for t, c in rules.categories}
+    by_category = {r.alarm_category: r.alarm_type for r in rules.alarm_catalog.collect()}
     a, b = list(by_category.values())[:2]
     lag = [(a, "latency_ms", 4.0, True), (a, "rtwp_dbm", 2.0, False), (b, "latency_ms", 40.0, True)]
     both = [(a, "latency_ms", 0.2), (b, "rtwp_dbm", 0.9), ("unheard of", "rtwp_dbm", 0.1)]

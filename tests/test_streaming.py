@@ -9,12 +9,15 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
+from cellwatch.config import DEFAULT_SETTINGS
 from cellwatch.functions.catalog import load_rules
 from cellwatch.operators.alarms import clean_alarm_timestamps, dedupe_flapping
 from cellwatch.operators.kpi import clean_kpi_timestamps
@@ -44,7 +47,9 @@ def _deliver(paths, landing, order):
         os.link(paths[k], os.path.join(landing, os.path.basename(paths[k])))
 
 
-def test_flap_removal_stream_equals_batch(spark, odd, tmp_path):
+@pytest.mark.parametrize("window", [10.0, 2000.0])
+def test_flap_removal_stream_equals_batch(spark, odd, tmp_path, window):
+    settings = replace(DEFAULT_SETTINGS, flap_window_minutes=window)
     staged, landing = tmp_path / "staged", tmp_path / "landing"
     staged.mkdir()
     landing.mkdir()
@@ -52,13 +57,13 @@ def test_flap_removal_stream_equals_batch(spark, odd, tmp_path):
     store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
 
     _deliver(paths, str(landing), [3, 1])
-    stream_alarms.start_flap_removal(spark, str(landing), store, checkpoint, max_files_per_trigger=1)
+    stream_alarms.start_flap_removal(spark, str(landing), store, checkpoint, settings, max_files_per_trigger=1)
     _deliver(paths, str(landing), [0, 2])
-    stream_alarms.start_flap_removal(spark, str(landing), store, checkpoint, max_files_per_trigger=1)
+    stream_alarms.start_flap_removal(spark, str(landing), store, checkpoint, settings, max_files_per_trigger=1)
 
     got = Counter(r.alarm_id for r in stream_alarms.read_deduped(spark, store).collect())
     clean = clean_alarm_timestamps(read_table(spark, odd, "alarm_log"))
-    want = Counter(r.alarm_id for r in dedupe_flapping(clean).collect())
+    want = Counter(r.alarm_id for r in dedupe_flapping(clean, settings).collect())
     assert got == want
 
 
