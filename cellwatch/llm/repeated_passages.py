@@ -31,18 +31,18 @@ PIECES_PER_RANGE = 8
 NO_ID = np.iinfo(np.int64).max
 
 
-def _names(s: np.ndarray, at: np.ndarray, top: int) -> tuple[np.ndarray, int]:
-    """Ranks of the letter triples at the given places, and how many differ."""
+def _names(first: np.ndarray, second: np.ndarray, third: np.ndarray, top: int) -> tuple[np.ndarray, int]:
+    """Ranks of triples of letters below ``top``, and how many differ."""
+    pairs = first * top + second
     if top <= 257:
-        triples = (s[at] * top + s[at + 1]) * top + s[at + 2]
+        triples = pairs * top + third
         seen = np.zeros(top**3, np.int32)
         seen[triples] = 1
         ranks = np.cumsum(seen, dtype=np.int32)
         return ranks[triples].astype(np.int64) - 1, int(ranks[-1])
-    pairs = s[at] * top + s[at + 1]
     if top >= 1 << 21:  # three letters don't fit 64 bits
         _, pairs = np.unique(pairs, return_inverse=True)
-    distinct, names = np.unique(pairs * top + s[at + 2], return_inverse=True)
+    distinct, names = np.unique(pairs * top + third, return_inverse=True)
     return names, len(distinct)
 
 
@@ -54,33 +54,42 @@ def suffix_array(letters: np.ndarray) -> np.ndarray:
     n = len(letters)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: tuple(letters[i:])), dtype=np.int64)
-    s = np.concatenate([letters.astype(np.int64), np.zeros(3, np.int64)])
+    s = np.concatenate([letters.astype(np.int64), np.zeros(4, np.int64)])
     top = int(s.max()) + 1
-    sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
-    names, distinct = _names(s, sample, top)
-    if distinct == len(sample):
-        order = np.argsort(names)
+    # Places 0, 3, ... are as many as places 1, 4, ..., of which the last may be the end of the text.
+    m, k = -(-n // 3), n // 3 if n % 3 == 0 else -(-n // 3) - 1
+    zeros, ones, twos = s[0::3][:m], s[1::3][:m], s[2::3][:m]
+    after = s[3::3]
+    names, distinct = _names(
+        np.concatenate([ones, twos[:k]]), np.concatenate([twos, after[:k]]), np.concatenate([after[:m], s[4::3][:k]]), top
+    )
+    if distinct == m + k:
+        rank = names + 1
+        order = np.empty(m + k, np.int64)
+        order[names] = np.arange(m + k)
     else:
         order = suffix_array(names + 1)
-    rank = np.zeros(n + 3, np.int64)
-    rank[sample[order]] = np.arange(1, len(sample) + 1)
-    sample = sample[order]
-    sample = sample[sample < n]
+        rank = np.empty(m + k, np.int64)
+        rank[order] = np.arange(1, m + k + 1)
+    if n % 3 == 1:  # the end of the text comes first and is no suffix
+        order = order[1:]
+    of_ones, of_twos = np.append(rank[:m], 0), np.append(rank[m:], [0, 0])
+    is_one = order < m
+    in_ones, in_twos = order[is_one], order[~is_one] - m
 
-    rest = np.arange(0, n, 3)
     wide = n + 3
-    rest = rest[np.argsort(s[rest] * wide + rank[rest + 1], kind="stable")]
-    in_ones, in_twos = sample[sample % 3 == 1], sample[sample % 3 == 2]
-    before = np.searchsorted(s[in_ones] * wide + rank[in_ones + 1], s[rest] * wide + rank[rest + 1])
-    # Two letters and a rank may not fit 64 bits together, so letter pairs are named first.
-    _, pair = np.unique(np.concatenate([s[in_twos] * top + s[in_twos + 1], s[rest] * top + s[rest + 1]]), return_inverse=True)
-    of_twos, of_rest = pair[: len(in_twos)], pair[len(in_twos) :]
-    before += np.searchsorted(of_twos * wide + rank[in_twos + 2], of_rest * wide + rank[rest + 2])
+    key = zeros * wide + of_ones[:m]
+    rest = np.argsort(key)
+    before = np.searchsorted((ones * wide + of_twos[:m])[in_ones], key[rest])
+    pair = np.concatenate([twos[:k] * top + after[:k], zeros * top + ones])
+    if top * top * wide >= 1 << 62:  # two letters and a rank don't fit 64 bits together
+        _, pair = np.unique(pair, return_inverse=True)
+    before += np.searchsorted((pair[:k] * wide + of_ones[1 : k + 1])[in_twos], (pair[k:] * wide + of_twos[:m])[rest])
     out = np.empty(n, np.int64)
-    at = before + np.arange(len(rest))
+    at = before + np.arange(m)
     free = np.ones(n, bool)
     free[at] = False
-    out[at], out[free] = rest, sample
+    out[at], out[free] = 3 * rest, np.where(is_one, 3 * order + 1, 3 * (order - m) + 2)
     return out
 
 
@@ -88,7 +97,8 @@ def first_owner(data: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.
     """For the ``LENGTH`` bytes at each start, the smallest owner of an equal string."""
     place = np.full(len(data), -1)
     place[starts] = np.arange(len(starts))
-    order = place[suffix_array(data.astype(np.int64) + 1)]
+    letters = np.cumsum(np.bincount(data, minlength=256) > 0)  # the bytes that occur, numbered from 1
+    order = place[suffix_array(letters[data])]
     order = order[order >= 0]
     windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
     new = np.ones(len(order), bool)
@@ -107,6 +117,12 @@ def _each(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether each value is in the sorted array ``known``, without sorting that again."""
     if not len(known):
@@ -131,8 +147,8 @@ class Piece:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         least = np.minimum(least[: count], least[width - span :][:count])
-        document = np.searchsorted(self.starts, np.arange(count), side="right") - 1
-        whole = np.arange(count) + LENGTH <= self.starts[document + 1]
+        document = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))[:count]
+        whole = np.arange(count) + LENGTH <= np.repeat(self.starts[1:], np.diff(self.starts))[:count]
         change = np.ones(count, bool)
         change[1:] = (least[1:] != least[:-1]) | (document[1:] != document[:-1]) | (whole[1:] != whole[:-1])
         first = np.flatnonzero(change)
@@ -150,7 +166,7 @@ class Piece:
         order = np.argsort(self.hashes, kind="stable")
         hashes, owner = self.hashes[order], self.owner[order]
         within = hashes[1:][(hashes[1:] == hashes[:-1]) & (owner[1:] != owner[:-1])]
-        chosen = np.flatnonzero(np.isin(self.hashes, np.concatenate([shared, within])))
+        chosen = np.flatnonzero(_among(self.hashes, np.sort(np.concatenate([shared, within]))))
         first, end = self.first[chosen], self.last[chosen] + LENGTH - 1
         text = string_hash(self.sums, first, end) + (end - first).astype(np.uint64)
         group = self.hashes[chosen] % np.uint64(ranges)
@@ -165,9 +181,18 @@ class Piece:
         return chosen, string, chosen[example], smallest, group[example].astype(np.int64)
 
 
+def _pack(data: bytes) -> bytes:
+    """Bytes as they are stored and shuffled, a third of their size for most texts."""
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> bytes:
+    return pa.decompress(packed, size, codec="zstd", asbytes=True)
+
+
 def _piece(row: dict) -> Piece:
     ids = np.array([NO_ID if i is None else i for i in row["ids"]], dtype=np.int64)
-    return Piece(row["data"], np.asarray(row["starts"], np.int64), ids)
+    return Piece(_unpack(row["data"], row["starts"][-1]), np.asarray(row["starts"], np.int64), ids)
 
 
 def _shared(row: dict) -> np.ndarray:
@@ -196,7 +221,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for first, data, starts in text_pieces(batch["text"]):
                 ids = batch["doc_id"].slice(first, len(starts) - 1).to_pylist()
-                yield pa.RecordBatch.from_pylist([{"piece": number, "data": data.tobytes(), "starts": starts.tolist(), "ids": ids}], PIECE)
+                yield pa.RecordBatch.from_pylist([{"piece": number, "data": _pack(data.tobytes()), "starts": starts.tolist(), "ids": ids}], PIECE)
                 number += 1
 
     PIECE = pa.schema([("piece", pa.int64()), ("data", pa.binary()), ("starts", pa.list_(pa.int64())), ("ids", pa.list_(pa.int64()))])
@@ -206,7 +231,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for row in _rows(batches):
-            found = np.unique(_piece(row).hashes)
+            found = _distinct(_piece(row).hashes)
             group = (found % np.uint64(ranges)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             used, at = np.unique(group[order], return_index=True)
@@ -218,7 +243,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     def met_twice(group: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(h, np.uint64) for h in group["hashes"]]
         found = np.sort(np.concatenate(parts))
-        twice = np.unique(found[1:][found[1:] == found[:-1]])
+        twice = _distinct(found[1:][found[1:] == found[:-1]])
         return pd.DataFrame({"piece": group["piece"], "shared": [p[_among(p, twice)].tobytes() for p in parts]})
 
     kinds = "range long, piece long, hashes binary"
@@ -231,11 +256,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             piece = _piece(row)
             _, _, example, smallest, group = piece.runs(_shared(row), ranges)
             used, at = np.unique(group, return_index=True)
+            data = piece.data.tobytes()
             out = []
             for number, part in zip(used.tolist(), np.split(np.arange(len(example)), at[1:]), strict=False):
                 first, end = piece.first[example[part]], piece.last[example[part]] + LENGTH - 1
-                text = b"".join([row["data"][a:b] for a, b in zip(first.tolist(), end.tolist(), strict=True)])
-                out.append((number, row["piece"], text, (end - first).tobytes(), smallest[part].tobytes()))
+                text = b"".join([data[a:b] for a, b in zip(first.tolist(), end.tolist(), strict=True)])
+                out.append((number, row["piece"], _pack(text), (end - first).tobytes(), smallest[part].tobytes()))
             columns = list(zip(*out, strict=True)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -243,8 +269,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             )
 
     def earliest(group: pd.DataFrame) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(group["text"]), np.uint8)
-        sizes = np.concatenate([np.frombuffer(s, np.int64) for s in group["sizes"]])
+        each = [np.frombuffer(s, np.int64) for s in group["sizes"]]
+        data = np.frombuffer(b"".join([_unpack(t, int(s.sum())) for t, s in zip(group["text"], each, strict=True)]), np.uint8)
+        sizes = np.concatenate(each)
         owners = np.concatenate([np.frombuffer(o, np.int64) for o in group["owners"]])
         starts = np.cumsum(sizes) - sizes
         # Equal strings from different pieces are sorted once.
@@ -257,7 +284,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         begin = np.cumsum(length) - length
         found = first_owner(data[_each(starts[example], length)], _each(begin, windows), np.repeat(smallest, windows))
         found = found[_each((np.cumsum(windows) - windows)[string], windows[string])]
-        ends = np.cumsum([(np.frombuffer(s, np.int64) - LENGTH + 1).sum() for s in group["sizes"]])
+        ends = np.cumsum([(s - LENGTH + 1).sum() for s in each])
         values, lengths = [], []
         for part in np.split(found, ends[:-1]):
             change = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
