@@ -27,7 +27,7 @@ from cellwatch.llm.storage import Scratch, stored
 LENGTH = 50
 GRAM = 24
 # Pieces of text (about 1 MB each) for every range of hashes.
-PIECES_PER_RANGE = 8
+PIECES_PER_RANGE = 4
 NO_ID = np.iinfo(np.int64).max
 
 
