@@ -20,7 +20,7 @@ SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP_RUN, IP = re.compile(r"[0-9.]+"), re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+IP_RUN, IP = re.compile(r"[0-9.]+"), re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD_RUN, CARD = re.compile(r"[0-9\x20-]+"), re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
@@ -30,7 +30,7 @@ CUES = {
     "password": ("secret", re.compile(r"""(?i:password)["']?\s{0,3}[=:]\s{0,3}["']?([^\s"']{6,})""")),
     "token": ("secret", re.compile(r"""(?i:token)["']?\s{0,3}[=:]\s{0,3}["']?([^\s"']{6,})""")),
     "akia": ("account", re.compile(r"(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16})(?![A-Za-z0-9])")),
-    "iban": ("account", re.compile(r"IBAN:?\s?([A-Z]{2}[0-9]{2}(?:\s?[A-Z0-9]{1,4}){3,8})(?![A-Za-z0-9])")),
+    "iban": ("account", re.compile(r"(?i:iban):?\s?([A-Z]{2}[0-9]{2}(?:\s?[A-Z0-9]{1,4}){3,8})(?![A-Za-z0-9])")),
 }
 
 
@@ -57,6 +57,19 @@ def _is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _iban_end(text: str, start: int, end: int) -> int:
+    """Where the account number that starts a run of capitals and digits ends: at the word up to which its checksum fits.
+
+    The whole run counts if it fits nowhere, as with a mistyped number.
+    """
+    value, last = "", end
+    for word in re.finditer(r"[A-Z0-9]+", text[start:end]):
+        value += word[0]
+        if 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1:
+            last = start + word.end()
+    return last
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of personal data in a text, in code points, by kind then start.
 
@@ -64,12 +77,13 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     matches of their pattern that pass their check (parts at most 255; Luhn; 9 to
     15 digits); a match that fails is dropped, not retried shorter. ``login`` is
     the user and password in a URL, ``secret`` a value after a cue, ``account`` a
-    cloud key id or an IBAN. A null or empty text has none.
+    cloud key id or an IBAN. A null or empty text has none. The time taken grows
+    with the length of the text, whatever it holds.
     """
     if not text:
         return []
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in (*BASE_KINDS, "login", "secret", "account")}
-    email_end = ip_end = card_end = 0
+    email_end = ip_end = card_end = secret_end = 0
     # Bytes lower only A to Z, so every character keeps its place.
     lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
     for last, mark in _anchors().iter(lowered):
@@ -85,8 +99,14 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 found["phone"].append(m.span())
         elif mark in CUES:
             kind, parser = CUES[mark]
+            # A cue whose value would start inside an earlier secret adds nothing to it.
+            if kind == "secret" and last + 2 < secret_end:
+                continue
             if m := parser.match(text, last + 1 - len(mark)):
-                found[kind].append(m.span(1))
+                start, end = m.span(1)
+                if kind == "secret":
+                    secret_end = end
+                found[kind].append((start, _iban_end(text, start, end) if mark == "iban" else end))
         else:
             if last >= ip_end:
                 ip_end = IP_RUN.match(text, last).end()
