@@ -1,11 +1,9 @@
-"""Ordered look-backs that stay balanced when one key dominates.
+"""Running values over a key's ordered rows that stay balanced when one key dominates.
 
-A per-key ordering such as "time of the previous alarm of this site" is
-normally a window partitioned by the key, which sends every row of the key to
-one task. One storm-heavy site can hold a large share of the alarm log, so the
-look-back here is split by clock buckets: the window runs per (key, bucket),
-and the first row of each bucket takes the latest time of the key's previous
-non-empty bucket from a small per-bucket aggregate.
+A per-key ordering is normally a window partitioned by the key, which sends
+every row of the key to one task. One storm-heavy site can hold a large share of
+the alarm log, so the rows here are split by clock buckets: the window runs per
+(key, bucket), and what earlier buckets hold comes from a small per-bucket aggregate.
 """
 
 from __future__ import annotations
@@ -19,33 +17,6 @@ BUCKET_COL = "_order_bucket"
 CARRY_COL = "_bucket_carry"
 
 
-def with_previous_time(
-    df: DataFrame,
-    keys: list[str],
-    ts_col: str,
-    tiebreak: list[str],
-    out_col: str,
-    bucket_minutes: int,
-) -> DataFrame:
-    """Add ``out_col``: the time of the previous row of the same key.
-
-    Rows are ordered by ``ts_col`` and then ``tiebreak``. Rows whose key has a
-    null part get the previous time among rows with the same (null) key inside
-    their bucket only; callers that need a null there must mask it.
-    """
-    columns = df.columns
-    bucketed = df.withColumn(BUCKET_COL, bucket_of(ts_col, bucket_minutes))
-    last_per_bucket = bucketed.groupBy(*keys, BUCKET_COL).agg(F.max(ts_col).alias("_bucket_last"))
-    carry = last_per_bucket.select(
-        *keys,
-        BUCKET_COL,
-        F.lag("_bucket_last").over(Window.partitionBy(*keys).orderBy(BUCKET_COL)).alias(CARRY_COL),
-    )
-    joined = bucketed.join(carry, on=[*keys, BUCKET_COL], how="left")
-    w = Window.partitionBy(*keys, BUCKET_COL).orderBy(ts_col, *tiebreak)
-    return joined.withColumn(out_col, F.coalesce(F.lag(ts_col).over(w), F.col(CARRY_COL))).select(*columns, out_col)
-
-
 def with_running(
     df: DataFrame,
     keys: list[str],
