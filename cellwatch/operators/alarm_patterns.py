@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.config import DEFAULT_SETTINGS, Settings
-from cellwatch.functions.expressions import MICROS_PER_MINUTE, epoch_micros, minutes_between
+from cellwatch.functions.expressions import MICROS_PER_MINUTE, bucket_of, epoch_micros, minutes_between
 from cellwatch.operators.alarms import flag_flaps
-from cellwatch.operators.ordering import merge_intervals, with_running
+from cellwatch.operators.ordering import merge_intervals
 
 SITE = "network_element_id"
 TYPE = "alarm_type"
@@ -22,13 +24,14 @@ def flap_chains(closed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
     rows, exact repeats included. Rows without site or type never flap.
     """
     keyed = closed.filter(F.col(SITE).isNotNull() & F.col(TYPE).isNotNull()).select(SITE, TYPE, TS, "alarm_id")
-    flagged = flag_flaps(keyed, settings).withColumn("_kept_at", F.when(~F.col("is_flap"), F.col(TS)))
-    chained = with_running(
-        flagged, [SITE, TYPE], TS, [TS, "is_flap"], {"first_raise": "_kept_at"}, "max", settings.order_bucket_minutes
-    )
-    chains = chained.groupBy(SITE, TYPE, "first_raise").agg(
-        F.max(TS).alias("last_raise"), F.count(F.lit(1)).alias("chain_length")
-    )
+    flagged = flag_flaps(keyed, settings).withColumn("_bucket", bucket_of(TS, settings.order_bucket_minutes))
+    # Chains are counted per time bucket first; what begins a bucket without a kept alarm goes on from an earlier one.
+    inside = Window.partitionBy(SITE, TYPE, "_bucket").orderBy(TS, "is_flap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begun = F.max(F.when(~F.col("is_flap"), F.col(TS))).over(inside)
+    pieces = flagged.withColumn("_begun", begun).groupBy(SITE, TYPE, "_bucket", "_begun").agg(F.max(TS).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    so_far = Window.partitionBy(SITE, TYPE).orderBy("_bucket", "_begun").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chains = pieces.withColumn("first_raise", F.max("_begun").over(so_far)).groupBy(SITE, TYPE, "first_raise")
+    chains = chains.agg(F.max("_last").alias("last_raise"), F.sum("_n").alias("chain_length"))
     return chains.filter(F.col("chain_length") > 1)
 
 
