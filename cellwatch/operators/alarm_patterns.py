@@ -57,29 +57,36 @@ def followups(alarms: DataFrame, window_minutes: float = 360.0) -> DataFrame:
 
     An alarm is followed by a type if one of that type is raised strictly later and
     at most the window later. ``lift`` compares the rate with that of all alarms,
-    whatever their type. Equal raise times of a type are handled as one with a weight.
+    whatever their type.
 
-    Time is cut into buckets as long as the window. The next alarm of a type then
-    lies in the same bucket or is the first one in the next, so a busy site is
-    spread over as many tasks as it has buckets.
+    Each site's raise times are handed over as arrays, in which the next alarm of a
+    type is looked up for all alarms at once.
     """
     width = int(round(window_minutes * MICROS_PER_MINUTE))
+
+    def of_site(rows: pa.Table) -> pa.Table:
+        types = rows["first_type"].combine_chunks().dictionary_encode()
+        kind, t = types.indices.to_numpy(), rows["t"].to_numpy()
+        found = []
+        for next_kind, next_type in enumerate(types.dictionary.to_pylist()):
+            later = np.sort(t[kind == next_kind])
+            place = np.searchsorted(later, t, side="right")
+            delay = later[np.minimum(place, len(later) - 1)] - t
+            followed = (place < len(later)) & (delay <= width)
+            n, total = np.zeros((2, len(types.dictionary)), np.int64)
+            np.add.at(n, kind[followed], 1)
+            np.add.at(total, kind[followed], delay[followed])
+            firsts = np.flatnonzero(n)
+            found.append(pa.table([types.dictionary.take(firsts), [next_type] * len(firsts), n[firsts], total[firsts]], schema))
+        return pa.concat_tables(found)
+
+    names = ["first_type", "next_type", "n_followed", "_delay"]
+    schema = pa.schema(zip(names, [pa.string(), pa.string(), pa.int64(), pa.int64()], strict=True))
     typed = alarms.filter(F.col(SITE).isNotNull() & F.col(TYPE).isNotNull())
-    events = typed.groupBy(SITE, F.col(TYPE).alias("first_type"), epoch_micros(TS).alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    events = events.withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
-    here = F.struct(F.col("bucket"), F.lit(None).cast("long").alias("later"))
-    before = F.struct((F.col("bucket") - 1).alias("bucket"), F.col("t").alias("later"))
-    near = events.select(SITE, F.col("first_type").alias("next_type"), F.explode(F.array(here, before)).alias("at"))
-    near = near.groupBy(SITE, "at.bucket", "next_type").agg(F.min("at.later").alias("later"))
-
-    later_here = Window.partitionBy(SITE, "bucket", "next_type").orderBy(F.col("t").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    same_type = F.when(F.col("first_type") == F.col("next_type"), F.col("t"))
-    delay = F.coalesce(F.min(same_type).over(later_here), F.col("later")) - F.col("t")
-    followed = events.join(near, [SITE, "bucket"]).withColumn("delay", delay).filter(F.col("delay") <= width)
-    pairs = followed.groupBy("first_type", "next_type").agg(
-        F.sum("n").alias("n_followed"), F.sum(F.col("n") * F.col("delay")).alias("_delay")
-    )
-    per_type = events.groupBy("first_type").agg(F.sum("n").alias("n_first"))
+    events = typed.select(SITE, F.col(TYPE).alias("first_type"), epoch_micros(TS).alias("t"))
+    per_site = events.groupBy(SITE).applyInArrow(of_site, "first_type string, next_type string, n_followed long, _delay long")
+    pairs = per_site.groupBy("first_type", "next_type").agg(F.sum("n_followed").alias("n_followed"), F.sum("_delay").alias("_delay"))
+    per_type = events.groupBy("first_type").agg(F.count(F.lit(1)).alias("n_first"))
     # One row per type, and one per pair of types.
     per_type = per_type.withColumn("_all", F.sum("n_first").over(Window.partitionBy()))
     usual = F.sum("n_followed").over(Window.partitionBy("next_type")) / F.col("_all")
