@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.config import ALARM_COLUMNS, DEFAULT_SETTINGS, Settings
-from cellwatch.functions.expressions import MICROS_PER_MINUTE, epoch_micros
-from cellwatch.operators.alarms import clean_alarm_timestamps
+from cellwatch.operators.alarms import clean_alarm_timestamps, flag_flaps
 from cellwatch.sources.tables import ALARM_RAW_SCHEMA
 from cellwatch.streaming.runner import (
     BATCH_COL,
@@ -43,33 +42,6 @@ DAY = "raise_day"
 OPEN_ALARM_COLUMNS = ("alarm_id", SITE, "alarm_type", "severity", "timestamp")
 
 
-def _preceding_pairs(later: DataFrame, earlier: DataFrame, window_micros: int) -> DataFrame:
-    """alarm_id of each row of ``later`` that has a row of ``earlier`` of the same site and
-    type sorting before it (raise time, then alarm_id) and raised less than the window before it.
-
-    The range condition is an equi-join on (site, type, window-wide time bucket)
-    against the row's own bucket and the one before, so no key is ever compared
-    all-against-all and a storm-heavy site spreads over its buckets.
-    """
-    left = later.select(
-        "alarm_id",
-        SITE,
-        "alarm_type",
-        F.col("_t").alias("_lt"),
-        F.explode(F.array(F.col("_b"), F.col("_b") - 1)).alias("_b"),
-    )
-    right = earlier.select(F.col("alarm_id").alias("_rid"), SITE, "alarm_type", F.col("_t").alias("_rt"), "_b")
-    cond = (
-        (F.col("_rt") < F.col("_lt")) | ((F.col("_rt") == F.col("_lt")) & (F.col("_rid") < F.col("alarm_id")))
-    ) & (F.col("_lt") - F.col("_rt") < F.lit(window_micros))
-    return left.join(right, on=[SITE, "alarm_type", "_b"], how="inner").filter(cond).select("alarm_id").distinct()
-
-
-def _with_order_keys(df: DataFrame, window_micros: int) -> DataFrame:
-    t = epoch_micros("timestamp")
-    return df.withColumn("_t", t).withColumn("_b", F.floor(t / F.lit(window_micros)))
-
-
 def dedupe_batch(
     batch: DataFrame,
     batch_id: int,
@@ -78,16 +50,14 @@ def dedupe_batch(
 ) -> None:
     """Fold one micro-batch of parsed alarms into the change log under ``store``."""
     spark = batch.sparkSession
-    window_micros = int(round(settings.flap_window_minutes * MICROS_PER_MINUTE))
     rows_root, decisions_root = f"{store}/rows", f"{store}/decisions"
     rows = batch.select(*ALARM_COLUMNS).withColumn(DAY, F.to_date("timestamp"))
     keyed = F.col(SITE).isNotNull() & F.col("alarm_type").isNotNull()
     # Copies of a row without site or type are never flaps, so every copy stays.
     loose = rows.filter(~keyed)
-    incoming = rows.filter(keyed).dropDuplicates(["alarm_id"]).cache()
+    incoming = rows.filter(keyed).dropDuplicates(["alarm_id"])
     days = sorted({r[0] for r in rows.select(DAY).distinct().collect()})
     if not days:
-        incoming.unpersist()
         return
     # The raise days of the batch bound the distinct days listed here (a calendar, not the rows).
     reach = int(-(-settings.flap_window_minutes // 1440))
@@ -102,17 +72,14 @@ def dedupe_batch(
     write_batch(fresh, rows_root, batch_id, partition_by=(DAY,))
     fresh = read_batches(spark, rows_root).filter(F.col(BATCH_COL) == F.lit(int(batch_id))).drop(BATCH_COL)
 
-    nearby = fresh if stored is None else stored.unionByName(fresh)
-    nearby = _with_order_keys(nearby.filter(F.col(SITE).isNotNull() & F.col("alarm_type").isNotNull()), window_micros)
-    fresh_keyed = _with_order_keys(fresh, window_micros)
-    # Rows whose fate can change: the new rows and rows raised within the window after one.
-    touched = _preceding_pairs(nearby, fresh_keyed, window_micros)
-    affected_ids = fresh.select("alarm_id").unionByName(touched).distinct()
-    affected = nearby.join(affected_ids, on="alarm_id", how="left_semi")
-    flapped = _preceding_pairs(affected, nearby, window_micros).withColumn("_flap", F.lit(True))
-    decided = affected_ids.join(flapped, on="alarm_id", how="left").select("alarm_id", F.col("_flap").isNull().alias("kept"))
-    write_batch(decided, decisions_root, batch_id)
-    incoming.unpersist()
+    columns = ("alarm_id", SITE, "alarm_type", "timestamp")
+    nearby = fresh.select(*columns, F.lit(True).alias("_new"))
+    if stored is not None:
+        nearby = nearby.unionByName(stored.select(*columns, F.lit(False).alias("_new")))
+    # Of the stored rows only those change that now follow a new one closely.
+    flagged = flag_flaps(nearby, settings, previous="_new").filter(F.col("_new") | F.col("previous"))
+    # Copies of a row without site or type share one decision.
+    write_batch(flagged.select("alarm_id", (~F.col("is_flap")).alias("kept")).distinct(), decisions_root, batch_id)
 
 
 def read_deduped(spark: SparkSession, store: str) -> DataFrame:
