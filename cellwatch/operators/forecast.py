@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.catalog import KpiRule, Rules
+from cellwatch.llm.storage import stored
 
 SITE = "network_element_id"
 TS = "timestamp"
@@ -67,6 +68,8 @@ def breach_forecast(flagged: DataFrame, rules: Rules) -> DataFrame:
     outcome = F.when(known_at.isNotNull(), F.max("any_breach").over(site.rowsBetween(1, AHEAD)))
     seen, names = with_evidence(flagged, rules)
     seen = seen.select(SITE, TS, outcome.alias("breached_next_hour"), known_at.alias("_known_at"), *names)
+    # Stored, as learning and forecasting go through the evidence several times.
+    seen = stored(seen, "evidence")
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(seen).drop(*names)
     learnt = rows.filter(F.col("_known_at") <= cut).select("features", F.col("breached_next_hour").cast("double").alias("label"))
     asked = rows.filter(F.col(TS) > cut)
