@@ -9,7 +9,6 @@ from cellwatch.config import DEFAULT_SETTINGS, SEVERITY_ORDER, Settings
 from cellwatch.functions.catalog import Rules
 from cellwatch.functions.expressions import add_minutes, bucket_of, epoch_micros, minutes_between
 from cellwatch.operators.correlation import alarm_episode_cooccurrence
-from cellwatch.operators.ordering import merge_intervals
 
 SITE = "network_element_id"
 
@@ -98,17 +97,22 @@ def causes_beyond_chance(kpi: DataFrame, episodes: DataFrame, alarms: DataFrame,
     before it. By chance an episode is warned of as often as its site's KPI rows are.
     Every alarm type has a row for every metric with episodes.
 
-    ``kpi`` must lie on the regular grid: how many of its rows a stretch of warning
-    covers then follows from the stretch's ends, without looking at the rows.
+    ``kpi`` must lie on the regular grid: how many of its rows a warning covers then
+    follows from its ends, without looking at the rows.
     """
-    typed = alarms.filter(F.col(SITE).isNotNull() & F.col("alarm_type").isNotNull())
-    warned_of = typed.select(SITE, "alarm_type", F.col("timestamp").alias("_from"), add_minutes("timestamp", settings.lookback_hours * 60).alias("_to"))
-    stretches = merge_intervals(warned_of, [SITE, "alarm_type"], "_from", "_to", settings.order_bucket_minutes)
+    typed = alarms.filter(F.col(SITE).isNotNull() & F.col("alarm_type").isNotNull()).select(SITE, "alarm_type", "timestamp")
     sites = kpi.groupBy(SITE).agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_rows"))
+    lookback = settings.lookback_hours * 60
     slot = lambda time: minutes_between("_first", time) / F.lit(float(settings.granularity_minutes))
-    covered = F.floor(slot(F.least("_to", "_last"))) - F.ceil(slot(F.greatest("_from", "_first"))) + 1
+    # All warnings last equally long, so one adds the slots after the end of the one before it. Without
+    # flapping repeats a site's alarms fit in one task; the window and the join share their place.
+    n_parts = int(kpi.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = Window.partitionBy(SITE, "alarm_type").orderBy("timestamp")
+    warned = typed.repartition(n_parts, SITE).withColumn("_warned", add_minutes(F.lag("timestamp").over(before), lookback)).join(sites, SITE)
+    since = F.greatest(F.ceil(slot(F.greatest("timestamp", "_first"))), F.floor(slot("_warned")) + 1)
+    covered = F.floor(slot(F.least(add_minutes("timestamp", lookback), F.col("_last")))) - since + 1
     share = F.sum(F.greatest(covered, F.lit(0))) / F.first("_rows")
-    chance = stretches.join(sites, SITE).groupBy(SITE, "alarm_type").agg(share.alias("p"))
+    chance = warned.groupBy(SITE, "alarm_type").agg(share.alias("p"))
 
     per_site = episodes.groupBy(SITE, "metric").agg(F.count(F.lit(1)).alias("n"))
     expected = per_site.join(chance, SITE).groupBy("alarm_type", "metric")
