@@ -9,6 +9,7 @@ import pytest
 
 from cellwatch.config import DEFAULT_SETTINGS
 from cellwatch.operators.episode_causes import causes_beyond_chance
+from cellwatch.plans import analysis, jobs
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -42,3 +43,16 @@ def jobs_rules(spark):
     kpi = "metric string, display_name string, threshold double, threshold_4g double, threshold_5g double, health_weight double, breach_direction string, higher_is_better boolean"
     row = ("latency_ms", "Latency", 50.0, None, None, 1.0, "above", False)
     return load_rules(spark.createDataFrame([row], kpi), spark.createDataFrame([("A", "Radio")], "alarm_type string, alarm_category string"), ("latency_ms",))
+
+
+def test_profiles_read_tables_parsed_once(spark, small, monkeypatch):
+    read = []
+    profiles = analysis.run_profiling
+
+    def noted(kpi, alarms, *rest):
+        read.extend([*kpi.inputFiles(), *alarms.inputFiles()])
+        return {"kpi_overview": profiles(kpi, alarms, *rest)["kpi_overview"]}
+
+    monkeypatch.setattr(analysis, "run_profiling", noted)
+    assert jobs.profiling_run(spark, small).count() == 1
+    assert read and not any(small in file for file in read)
