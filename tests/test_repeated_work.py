@@ -10,6 +10,7 @@ import pytest
 from cellwatch.config import DEFAULT_SETTINGS
 from cellwatch.operators.episode_causes import causes_beyond_chance
 from cellwatch.plans import analysis, jobs
+from cellwatch.plans.context import NetworkData
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -56,3 +57,10 @@ def test_profiles_read_tables_parsed_once(spark, small, monkeypatch):
     monkeypatch.setattr(analysis, "run_profiling", noted)
     assert jobs.profiling_run(spark, small).count() == 1
     assert read and not any(small in file for file in read)
+
+
+def test_analysis_finds_episodes_once(spark, small):
+    data = NetworkData(spark, small)
+    tables = analysis.run_analysis(data.kpi_flags, data.alarms, data.rules)
+    for name in ("kpi_degradation_periods", "correlation_lag_summary", "correlation_cooccurrence"):
+        assert "Window" not in plan_of(tables[name])
