@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from cellwatch.config import DEFAULT_SETTINGS
+from cellwatch.operators.degradation import degradation_episodes
 from cellwatch.operators.episode_causes import causes_beyond_chance
 from cellwatch.plans import analysis, jobs
 from cellwatch.plans.context import NetworkData
@@ -23,6 +24,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_without_a_breach_are_not_stacked(spark, small):
+    data = NetworkData(spark, small)
+    plan = degradation_episodes(data.kpi_flags, data.rules)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate explode(array(", 1)[0], plan.split("Generate explode(array(")[1]
+    assert above and "Filter" in below.split("Window")[0]
+
+
 def test_overlapping_warnings_count_once_without_joining_the_alarms(spark):
     data = [("S1", at(15 * k)) for k in range(40)]
     kpi = spark.createDataFrame(data, "network_element_id string, timestamp timestamp_ntz")
