@@ -24,6 +24,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_grid_groups_samples_once(spark, small):
+    # A partial and a final aggregate, and no second pair for the slots.
+    assert plan_of(jobs.kpi_regular_grid(spark, small)).count("SortAggregate") == 2
+
+
 def test_rows_without_a_breach_are_not_stacked(spark, small):
     data = NetworkData(spark, small)
     plan = degradation_episodes(data.kpi_flags, data.rules)._jdf.queryExecution().optimizedPlan().toString()
