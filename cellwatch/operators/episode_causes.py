@@ -33,7 +33,8 @@ def episode_causes(episodes: DataFrame, alarms: DataFrame, ranking: DataFrame, s
     asked = eps.select(SITE, "metric", "start", F.explode(F.array(own - 1, own)).alias("_bucket"))
     in_time = (F.col("raised") <= F.col("start")) & (F.col("raised") >= add_minutes("start", -float(width)))
     scores = ranking.select("alarm_type", F.col("kpi_metric").alias("metric"), "combined_score")
-    candidates = asked.join(raised, [SITE, "_bucket"]).filter(in_time).join(scores, ["alarm_type", "metric"], "left")
+    # One score per alarm type and metric, so the candidates stay where they met.
+    candidates = asked.join(raised, [SITE, "_bucket"]).filter(in_time).join(F.broadcast(scores), ["alarm_type", "metric"], "left")
     # The smallest of these wins; an unranked type comes last.
     place = F.struct(-F.coalesce("combined_score", F.lit(-1.0)), -epoch_micros("raised"), "alarm_type", "alarm_id")
     cause = F.min_by(F.struct("alarm_id", "alarm_type", "raised", "combined_score"), place)
